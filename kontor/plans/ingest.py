@@ -222,3 +222,24 @@ def write_json_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     text = spark.read.text(f"{out_dir}/files").select("value")
     arr = F.from_json("value", f"customers ARRAY<STRUCT<{loaders.JSON_SCHEMAS[table]}>>")["customers"]
     return text.select(F.explode(arr).alias("r")).select("r.*")
+
+
+# ---------------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the landing jobs.
+
+LIST_LANDED_FILES_SQL = """
+SELECT object_key, (row_number() OVER (ORDER BY object_key))::INT AS position
+FROM (SELECT DISTINCT object_key FROM deliveries WHERE starts_with(object_key, 'source_a/'))
+"""
+
+LAND_RAW_FILES_SQL = """
+WITH d AS (SELECT object_key, delivered_at, sha256(content) AS sha, octet_length(encode(content)) AS nb FROM deliveries),
+cur AS (SELECT object_key, arg_max(sha, delivered_at) AS sha, arg_max(nb, delivered_at) AS nb FROM d GROUP BY ALL),
+diff AS (SELECT d.object_key, max(d.delivered_at) FILTER (WHERE d.sha <> cur.sha) AS last_diff
+         FROM d JOIN cur USING (object_key) GROUP BY ALL)
+SELECT cur.object_key, split_part(cur.object_key, '/', 1) AS source, regexp_extract(cur.object_key, '[^/]*$') AS file_name,
+       (SELECT min(d.delivered_at) FROM d WHERE d.object_key = cur.object_key
+          AND (diff.last_diff IS NULL OR d.delivered_at > diff.last_diff)) AS landed_at,
+       cur.sha AS sha256, cur.nb::BIGINT AS n_bytes
+FROM cur JOIN diff USING (object_key)
+"""

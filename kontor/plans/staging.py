@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kontor.catalog import CONTRACT_ID_COLUMN, RAW_CUSTOMER_TABLES, read_raw_contracts, read_raw_customers, read_table, table_path
 from kontor.functions import amounts
 from kontor.operators import cleaning, staging
+from kontor.plans.common import STAGED_CONTRACTS_SQL, duck_amount_de, duck_dmy, duck_iso
 from kontor.sources.raw_tables import create_or_replace_view, register_table
 
 
@@ -87,3 +88,74 @@ def repair_mojibake(spark: SparkSession, base_dir: str) -> DataFrame:
 def normalize_match_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Case-, umlaut-, accent- and suffix-folded comparison keys of all customer rows."""
     return cleaning.normalize_match_keys(read_raw_customers(spark, base_dir))
+
+
+# Reference SQL (DuckDB) of the staging jobs.
+
+_DUCK_LAST = ("NULLIF(regexp_extract(name, '(?:^| )((?:(?:von|van|de|der|zu|ter|vom) )*[^ ]+"
+              "(?: (?:von|van|de|der|zu|ter|vom))*)$', 1), '')")
+
+STAGE_CUSTOMERS_A_SQL = f"""
+SELECT kundennr AS customer_id, nachname AS last_name, vorname AS first_name,
+       {duck_dmy('geburtsdatum')} AS date_of_birth, plz AS postal_code, ort AS city, strasse AS street
+FROM raw_customers_a
+"""
+
+STAGE_CUSTOMERS_B_SQL = f"""
+SELECT customer_id, split_part(full_name, ', ', 1) AS last_name, split_part(full_name, ', ', 2) AS first_name,
+       {duck_iso('date_of_birth')} AS date_of_birth, postal_code, city, email
+FROM raw_customers_b
+"""
+
+STAGE_CUSTOMERS_C_SQL = f"""
+SELECT cust_no AS customer_id, trim(left(name, length(name) - length(ln))) AS first_name, ln AS last_name,
+       {duck_dmy('geb_dat')} AS date_of_birth, split_part(adresse, ', ', 1) AS street,
+       CASE WHEN regexp_matches(adresse, ', [0-9]{{5}} ') THEN regexp_extract(adresse, ', ([0-9]{{5}}) ', 1) END AS postal_code,
+       CASE WHEN regexp_matches(adresse, ', [0-9]{{5}} ') THEN regexp_extract(adresse, '(?s)^.*?, [0-9]{{5}} (.*)$', 1) END AS city,
+       source_file
+FROM (SELECT *, {_DUCK_LAST} AS ln FROM raw_customers_c)
+"""
+
+UNION_CUSTOMERS_SQL = f"""
+SELECT 'source_a' AS source, customer_id, first_name, last_name, date_of_birth, street, postal_code, city,
+       NULL::VARCHAR AS email, NULL::VARCHAR AS source_file FROM ({STAGE_CUSTOMERS_A_SQL})
+UNION ALL
+SELECT 'source_b', customer_id, first_name, last_name, date_of_birth, NULL, postal_code, city, email, NULL
+FROM ({STAGE_CUSTOMERS_B_SQL})
+UNION ALL
+SELECT 'source_c', customer_id, first_name, last_name, date_of_birth, street, postal_code, city, NULL, source_file
+FROM ({STAGE_CUSTOMERS_C_SQL})
+"""
+
+STAGE_CONTRACTS_SQL = STAGED_CONTRACTS_SQL
+
+NORMALIZE_NULLS_SQL = """
+SELECT """ + ", ".join(
+    f"CASE WHEN regexp_replace({c}, '^\\s+|\\s+$', '', 'g') IN ('', 'n/a') THEN NULL ELSE {c} END AS {c}"
+    for c in ["vertr_nr", "cust_no", "beginn", "typ", "betrag", "status", "source_file"]) + """
+FROM raw_contracts_c
+"""
+
+PARSE_AMOUNT_DE_SQL = f"""
+SELECT 'source_a' AS source, vertragsnr AS contract_id, betrag AS amount_text, {duck_amount_de('betrag')} AS amount
+FROM raw_contracts_a
+UNION ALL
+SELECT 'source_c', vertr_nr, betrag, {duck_amount_de('betrag')} FROM raw_contracts_c
+"""
+
+NORMALIZE_CODES_SQL = """
+SELECT 'source_a' AS source, vertragsnr AS contract_id,
+       CASE lower(trim(typ)) WHEN 'typ a' THEN 'Typ A' WHEN 'typ b' THEN 'Typ B' WHEN 'typ c' THEN 'Typ C' END AS category,
+       CASE lower(trim(status)) WHEN 'aktiv' THEN 'active' WHEN 'gekuendigt' THEN 'cancelled' END AS status
+FROM raw_contracts_a
+UNION ALL
+SELECT 'source_b', contract_id,
+       CASE lower(trim(category)) WHEN 'typa' THEN 'Typ A' WHEN 'typb' THEN 'Typ B' WHEN 'typc' THEN 'Typ C' END,
+       CASE lower(trim(status)) WHEN 'active' THEN 'active' WHEN 'cancelled' THEN 'cancelled' END
+FROM raw_contracts_b
+UNION ALL
+SELECT 'source_c', vertr_nr,
+       CASE lower(trim(typ)) WHEN 'type_a' THEN 'Typ A' WHEN 'type_b' THEN 'Typ B' WHEN 'type_c' THEN 'Typ C' END,
+       CASE lower(trim(status)) WHEN '1' THEN 'active' WHEN '0' THEN 'cancelled' END
+FROM raw_contracts_c
+"""
