@@ -24,6 +24,8 @@ def block_pairs(records: DataFrame, key_cols: list[str], id_cols: list[str], car
     copies of ``carry``.  A pair sharing several keys rows appears once per shared key row.
     """
     carry = carry or []
+    if set(carry) & set(key_cols + id_cols):
+        raise ValueError("carried columns must differ from key and id columns")
     keyed = records.select(*key_cols, *id_cols, *carry).dropna(subset=key_cols)
     sizes = keyed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
     with_chunks = (keyed.join(sizes.filter(F.col("_n") > 1), key_cols)

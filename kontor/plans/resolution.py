@@ -85,3 +85,47 @@ def evaluate_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 def entity_overlap_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resolved people per combination of sources."""
     return analytics.entity_overlap_by_source(cluster_entities(spark, base_dir))
+
+
+def near_duplicate_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record pairs whose 'first last city' key text has 3-gram Jaccard of at least 0.8 (MinHash LSH)."""
+    from kontor.operators.near_duplicates import near_duplicate_pairs as find
+    k = keys(spark, base_dir)
+    text = F.concat_ws(" ", F.coalesce("first_key", F.lit("")), F.coalesce("last_key", F.lit("")),
+                       F.coalesce("city_key", F.lit("")))
+    pairs = find(k.withColumn("_s", text), ["source", "customer_id"], "_s", 0.8)
+    return pairs.select(F.col("l_source").alias("left_source"), F.col("l_customer_id").alias("left_id"),
+                        F.col("r_source").alias("right_source"), F.col("r_customer_id").alias("right_id"),
+                        "jaccard")
+
+
+def labelled_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate-pair features with the label (same person) and the left record's person for splitting."""
+    links = read_table(spark, base_dir, "match_links").select("source", "customer_id", "master_id").distinct()
+    left = links.select(F.col("source").alias("left_source"), F.col("customer_id").alias("left_id"),
+                        F.col("master_id").alias("left_master"))
+    right = links.select(F.col("source").alias("right_source"), F.col("customer_id").alias("right_id"),
+                         F.col("master_id").alias("right_master"))
+    feats = pair_features(spark, base_dir)
+    return (feats.join(left, ["left_source", "left_id"]).join(right, ["right_source", "right_id"])
+            .withColumn("label", F.col("left_master") == F.col("right_master"))
+            .withColumn("is_test", F.substring(F.md5("left_master"), 1, 1).isin("0", "1", "2", "3")))
+
+
+def train_pair_classifier(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a logistic-regression matcher on labelled pairs, split by person; score the held-out pairs.
+
+    The model and the test precision, recall and F1 are saved under ``out_dir``.
+    """
+    from kontor.operators import learning
+    out_dir = out_dir or work_dir(spark, "pair-classifier")
+    data = labelled_pairs(spark, base_dir).drop("left_master", "right_master").cache()
+    model = learning.train(data.filter(~F.col("is_test")))
+    model.write().overwrite().save(f"{out_dir}/model")
+    scored = learning.score(model, data.filter("is_test"))
+    out = scored.select(*resolution.PAIR_KEY, "score", "predicted", "label")
+    out.write.mode("errorifexists").parquet(f"{out_dir}/test_scores")
+    result = spark.read.parquet(f"{out_dir}/test_scores")
+    learning.binary_metrics(result).write.mode("errorifexists").json(f"{out_dir}/test_metrics")
+    data.unpersist()
+    return result
