@@ -57,11 +57,14 @@ def field_by_name(header: F.Column, fields: F.Column, name: str) -> F.Column:
     return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
-def header_guard(header: F.Column, columns: list[str]) -> F.Column:
-    """NULL when every header name is a known column; fails the job otherwise."""
+def guarded_fields(header: F.Column, fields: F.Column, columns: list[str]) -> F.Column:
+    """``fields``, failing the job when the header names a column outside ``columns``.
+
+    The check is part of the values themselves, so the optimizer cannot prune it away.
+    """
     unknown = F.array_except(header, F.array(*[F.lit(c) for c in columns]))
-    return F.when(F.size(unknown) > 0,
-                  F.raise_error(F.concat(F.lit("unknown column in delivered file: "), F.array_join(unknown, ","))))
+    error = F.raise_error(F.concat(F.lit("unknown column in delivered file: "), F.array_join(unknown, ",")))
+    return F.when(F.size(unknown) > 0, error.cast("array<string>")).otherwise(fields)
 
 
 def read_delimited(files: DataFrame, columns: list[str], null_tokens: list[str] = CSV_NULL_TOKENS,
@@ -73,13 +76,13 @@ def read_delimited(files: DataFrame, columns: list[str], null_tokens: list[str]
     """
     keep = keep if keep is not None else ["object_key", "delivered_at"]
     records = explode_records(files, keep)
+    if strict_columns:
+        records = records.withColumn("fields", guarded_fields(F.col("header"), F.col("fields"), columns))
     cols = []
     for name in columns:
         value = field_by_name(F.col("header"), F.col("fields"), name)
         cols.append(F.when(~value.isin(null_tokens), value).alias(name))
-    out = records.select(*keep, "record_no", "line", *cols,
-                         *( [header_guard(F.col("header"), columns).alias("_guard")] if strict_columns else []))
-    return out.drop("_guard") if strict_columns else out
+    return records.select(*keep, "record_no", "line", *cols)
 
 
 def write_delimited(df: DataFrame, path: str, columns: list[str] | None = None, sep: str = ";") -> None:

@@ -16,14 +16,10 @@ def envelope_elements(files: DataFrame, key: str, keep: list[str] | None = None,
     """
     keep = keep if keep is not None else ["object_key", "delivered_at"]
     env = F.from_json(F.col("content"), f"`{key}` ARRAY<STRING>")[key]
-    parsed = files.select(*keep, env.alias("_arr"))
     if strict:
-        parsed = parsed.select(
-            *keep,
-            F.when(F.col("_arr").isNull(),
-                   F.raise_error(F.concat(F.lit(f"file lacks the array '{key}': "), F.col(keep[0]).cast("string")))
-                   ).alias("_guard"),
-            "_arr").drop("_guard")
+        error = F.raise_error(F.concat(F.lit(f"file lacks the array '{key}': "), F.col(keep[0]).cast("string")))
+        env = F.when(env.isNull(), error.cast("array<string>")).otherwise(env)
+    parsed = files.select(*keep, env.alias("_arr"))
     exploded = parsed.select(*keep, F.posexplode("_arr").alias("_pos", "record"))
     return exploded.select(*keep, (F.col("_pos") + 1).cast("bigint").alias("record_no"), "record")
 
