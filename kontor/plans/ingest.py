@@ -102,33 +102,40 @@ def _date_check(table: str):
 def validate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every delivery (all versions) of A and B: readable structure, record count, invalid dates.
 
-    Works inside each file's row with array functions, so no shuffle is needed.
+    CSV records are exploded once and counted per file (a partial aggregate); JSON arrays are checked inside
+    each file's row.  A file's header is parsed once per file, never once per record.
     """
+    from kontor.sources.delimited import explode_records
     d = read_table(spark, base_dir, "deliveries")
     name = dl.key_file_name(F.col("object_key"))
+    file_key = ["object_key", "delivered_at"]
     parts = []
     for table, (prefix, name_prefix, fmt, key) in loaders.DELIVERED_FEEDS.items():
         files = d.filter(F.col("object_key").startswith(prefix) & name.startswith(name_prefix))
         date_field = loaders.DATE_FIELDS[table]
         valid = _date_check(table)
         if fmt == "csv":
-            records = split_records(F.col("content"))
-            header = split_fields(F.element_at(records, 1))
-            ok = F.coalesce(header == F.array(*[F.lit(c) for c in loaders.RAW_COLUMNS[table]]), F.lit(False))
-            data = F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0)))
-            pos = F.array_position(header, F.lit(date_field)).cast("int")
-            value = lambda r: F.try_element_at(split_fields(r), pos)
+            expected = F.array(*[F.lit(c) for c in loaders.RAW_COLUMNS[table]])
+            records = explode_records(files, file_key)
+            value = F.try_element_at(F.col("fields"), F.array_position(F.col("header"), F.lit(date_field)).cast("int"))
+            bad = value.isNotNull() & ~value.isin(CSV_NULL_TOKENS) & ~valid(value)
+            counts = records.groupBy(*file_key).agg(F.count(F.lit(1)).alias("_n"), F.count_if(bad).alias("_bad"))
+            header = split_fields(F.element_at(split_records(F.col("content")), 1))
+            checked = files.select(*file_key, F.coalesce(header == expected, F.lit(False)).alias("_ok"))
+            joined = checked.join(counts, file_key, "left")
+            parts.append(joined.select(
+                *file_key, F.when(F.col("_ok"), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
+                F.when(F.col("_ok"), F.coalesce("_n", F.lit(0))).cast("bigint").alias("n_records"),
+                F.when(F.col("_ok"), F.coalesce("_bad", F.lit(0))).cast("bigint").alias("n_bad_dates")))
         else:
             arr = F.from_json(F.col("content"), f"`{key}` ARRAY<STRUCT<`{date_field}`: STRING>>")[key]
-            ok = arr.isNotNull()
-            data = arr
             value = lambda r: r[date_field]
-        bad = lambda r: value(r).isNotNull() & ~value(r).isin(CSV_NULL_TOKENS) & ~valid(value(r))
-        parts.append(files.select(
-            "object_key", "delivered_at",
-            F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
-            F.when(ok, F.size(data)).cast("bigint").alias("n_records"),
-            F.when(ok, F.size(F.filter(data, bad))).cast("bigint").alias("n_bad_dates")))
+            bad = lambda r: value(r).isNotNull() & ~value(r).isin(CSV_NULL_TOKENS) & ~valid(value(r))
+            parsed = files.select(*file_key, arr.alias("_arr"))
+            parts.append(parsed.select(
+                *file_key, F.when(F.col("_arr").isNotNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
+                F.when(F.col("_arr").isNotNull(), F.size("_arr")).cast("bigint").alias("n_records"),
+                F.when(F.col("_arr").isNotNull(), F.size(F.filter("_arr", bad))).cast("bigint").alias("n_bad_dates")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor.catalog import read_table
@@ -129,3 +129,47 @@ def train_pair_classifier(spark: SparkSession, base_dir: str, out_dir: str | Non
     learning.binary_metrics(result).write.mode("errorifexists").json(f"{out_dir}/test_metrics")
     data.unpersist()
     return result
+
+
+SCHEMA_SOURCES = {"source_a": ("raw_customers_a", "raw_contracts_a"), "source_b": ("raw_customers_b", "raw_contracts_b"),
+                  "source_c": ("raw_customers_c", "raw_contracts_c")}
+
+
+def _schema_pairs() -> list[tuple[str, str]]:
+    pairs = []
+    for src, (cust, con) in SCHEMA_SOURCES.items():
+        for other, (ocust, ocon) in SCHEMA_SOURCES.items():
+            if other != src:
+                pairs += [(ocust, cust), (ocon, con)]
+    return pairs
+
+
+def match_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranked column pairs between every two sources' customer tables and contract tables."""
+    from kontor.operators import schema_match
+    from kontor.plans.common import raw_tables
+    return schema_match.match_schemas(raw_tables(spark, base_dir), _schema_pairs())
+
+
+def predicted_column_concepts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Concepts per column, each source predicted from the labels of the other two sources only."""
+    from kontor.operators import schema_match
+    labels = read_table(spark, base_dir, "column_mappings")
+    ranked = match_schemas(spark, base_dir)
+    parts = []
+    for src, tables in SCHEMA_SOURCES.items():
+        anchors = labels.filter(F.col("source") != src)
+        mine = ranked.filter(F.col("right_table").isin(*tables))
+        anchor_tables = [t for s, ts in SCHEMA_SOURCES.items() if s != src for t in ts]
+        best = mine.filter(F.col("left_table").isin(*anchor_tables)).drop("rank")
+        w = Window.partitionBy("right_table", "right_column").orderBy(F.desc("score"), "left_table", "left_column")
+        best = best.withColumn("rank", F.row_number().over(w))
+        parts.append(schema_match.predict_concepts(best, anchors))
+    from functools import reduce
+    return reduce(DataFrame.unionByName, parts)
+
+
+def evaluate_schema_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the predicted column concepts against the mapping labels."""
+    truth = read_table(spark, base_dir, "column_mappings")
+    return evaluation.evaluate_schema_matches(predicted_column_concepts(spark, base_dir), truth)

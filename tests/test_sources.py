@@ -110,3 +110,47 @@ def test_write_round_trips(spark, sf):
     assert sorted(map(fix, a.collect()), key=repr) == sorted(map(tuple, back.collect()), key=repr)
     b = read_table(spark, sf, "raw_customers_b")
     assert sorted(map(tuple, b.collect()), key=repr) == sorted(map(tuple, ingest.write_json_export(spark, sf).collect()), key=repr)
+
+
+def test_validate_deliveries_brute_force(spark, odd):
+    import datetime as dt
+    import re
+
+    def ok_date(v, iso):
+        try:
+            if iso:
+                return re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v) and dt.date.fromisoformat(v)
+            if not re.fullmatch(r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}", v):
+                return False
+            d, m, y = map(int, v.split("."))
+            return dt.date(y, m, d)
+        except ValueError:
+            return False
+
+    want = {}
+    for f in read_table(spark, odd, "deliveries").collect():
+        name = f.object_key.rsplit("/", 1)[-1]
+        table = next((t for t, (p, n, _, _) in loaders.DELIVERED_FEEDS.items()
+                      if f.object_key.startswith(p) and name.startswith(n)), None)
+        if table is None:
+            continue
+        field, cols = loaders.DATE_FIELDS[table], loaders.RAW_COLUMNS[table]
+        if table.endswith("_a"):
+            text = f.content[1:] if f.content.startswith("﻿") else f.content
+            lines = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";") if r]
+            if lines[0] != cols:
+                want[(f.object_key, f.delivered_at)] = ("rejected", None, None)
+                continue
+            vals = [dict(zip(lines[0], r)).get(field) for r in lines[1:]]
+        else:
+            key = loaders.DELIVERED_FEEDS[table][3]
+            doc = json.loads(f.content)
+            if not isinstance(doc.get(key), list):
+                want[(f.object_key, f.delivered_at)] = ("rejected", None, None)
+                continue
+            vals = [r.get(field) for r in doc[key]]
+        bad = sum(1 for v in vals if v is not None and v not in CSV_NULL_TOKENS and not ok_date(v, table.endswith("_b")))
+        want[(f.object_key, f.delivered_at)] = ("ok", len(vals), bad)
+    got = {(r.object_key, r.delivered_at): (r.status, r.n_records, r.n_bad_dates)
+           for r in ingest.validate_deliveries(spark, odd).collect()}
+    assert got == want
