@@ -32,7 +32,7 @@ def train(labelled: DataFrame, label_col: str = "label") -> PipelineModel:
     prepared, names = feature_columns(labelled)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="_y", maxIter=100, regParam=1e-4),
+        LogisticRegression(featuresCol="features", labelCol="_y", maxIter=30, regParam=1e-4),
     ])
     return pipeline.fit(prepared.withColumn("_y", F.col(label_col).cast("double")))
 
