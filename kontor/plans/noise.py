@@ -178,3 +178,17 @@ SELECT contract_id AS vertragsnr, customer_id AS kundennr, strftime({duck_iso('s
        CASE status WHEN 'active' THEN 'aktiv' WHEN 'cancelled' THEN 'gekuendigt' END AS status
 FROM raw_contracts_b
 """
+
+
+def make_matching_benchmark(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Three dirty source exports with planted duplicates and overlaps, written with their match truth.
+
+    Writes ``customers_a`` / ``_b`` / ``_c`` and ``match_truth`` under ``out_dir``; returns the truth.
+    """
+    from kontor.operators.benchmark import make_matching_benchmark as make
+    out_dir = out_dir or work_dir(spark, "matching-benchmark")
+    exported, truth = make(read_table(spark, base_dir, "persons"), SEED)
+    for source, df in exported.items():
+        df.write.mode("errorifexists").parquet(f"{out_dir}/customers_{source[-1]}")
+    truth.write.mode("errorifexists").parquet(f"{out_dir}/match_truth")
+    return spark.read.parquet(f"{out_dir}/match_truth")

@@ -54,3 +54,23 @@ def test_exact_sizes(spark, sf):
 def test_split_fails_on_too_small_pool(spark):
     with pytest.raises(ValueError):
         sampling.overlap_slices(3, {"a": 2500, "b": 1800, "c": 700}, {"ab": 4000, "ac": 0, "bc": 0})
+
+
+def test_matching_benchmark_is_labelled_and_exact(spark, data_root):
+    import os
+    from kontor.operators.benchmark import make_matching_benchmark
+    people = read_table(spark, os.path.join(data_root, "sf0.001"), "persons")
+    n = people.count()
+    exported, truth = make_matching_benchmark(people)
+    t = truth.collect()
+    by_source = {}
+    for r in t:
+        by_source.setdefault(r.source, []).append(r.customer_id)
+    assert {s: len(v) for s, v in by_source.items()} == {
+        "source_a": n * 2500 // 4500, "source_b": n * 1800 // 4500, "source_c": n * 700 // 4500}
+    for source, ids in by_source.items():
+        assert len(set(ids)) == len(ids)
+        exp_ids = [r[0] for r in exported[source].collect()]
+        assert sorted(exp_ids) == sorted(ids)
+    masters = {r.master_id for r in people.select("master_id").collect()}
+    assert {r.master_id for r in t} <= masters
