@@ -38,11 +38,10 @@ def block_candidates(keys: DataFrame, max_block: int = DEFAULT_MAX_BLOCK) -> Dat
                                         F.bool_or("by_name").alias("by_name"))
 
 
-def representative_keys(keys: DataFrame, emails: DataFrame | None = None) -> DataFrame:
+def representative_keys(keys: DataFrame) -> DataFrame:
     """One key row per identifier: the greatest row in column order when an identifier has several."""
-    rows = keys if emails is None else keys
-    rest = [c for c in rows.columns if c not in ID_COLS]
-    return (rows.groupBy(*ID_COLS).agg(F.max(F.struct(*rest)).alias("_r"))
+    rest = [c for c in keys.columns if c not in ID_COLS]
+    return (keys.groupBy(*ID_COLS).agg(F.max(F.struct(*rest)).alias("_r"))
             .select(*ID_COLS, *[F.col(f"_r.{c}").alias(c) for c in rest]))
 
 

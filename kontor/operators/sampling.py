@@ -44,7 +44,6 @@ def split_with_overlap(people: DataFrame, key: str, seed: int = 42, n: int | Non
     n = people.count() if n is None else n
     slices = overlap_slices(n)
     r = ranked(people.select(key), "split", key, seed)
-    member = F.lit(None).cast("array<string>")
     start = 0
     cases = None
     for sources, length in slices:
