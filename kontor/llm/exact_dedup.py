@@ -63,9 +63,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns; ``id_col`` must be unique."""
-    stay = exact_duplicates(docs, id_col, text_col).filter("kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(stay, id_col, "left_semi")
+    """The documents that stay, with all their columns.
+
+    Rows that share an id stay or go together, and rows without an id stay.
+    """
+    gone = exact_duplicates(docs, id_col, text_col).filter("not kept").select(F.col("doc_id").alias(id_col))
+    return docs.join(gone, id_col, "left_anti")
 
 
 def deduplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,9 +90,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     copies = F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)
     mix = mix.select("_id", "_size", "_taken", F.explode(copies).alias("_copy"))
     words = F.least(F.col("_size"), F.col("_taken") - F.col("_copy") * F.col("_size"))
-    text = F.when(words < F.col("_size"), first_words(F.col("text"), words)).otherwise(F.col("text"))
-    return (docs.join(mix, F.col("doc_id") == F.col("_id")).withColumn("text", text)
-            .select(*[F.col(c) for c in docs.columns]))
+    text = F.col("row.text")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(mix, F.col("doc_id") == F.col("_id"))
+    return rows.select(F.col("row").withField(
+        "text", F.when(words < F.col("_size"), first_words(text, words)).otherwise(text)).alias("row")).select("row.*")
 
 
 def mix_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
