@@ -20,7 +20,7 @@ from kontor.catalog import read_table
 from kontor.llm.cutting_stock import Slots, locate, plan
 from kontor.llm.running import sum_before, unit_hash
 from kontor.llm.storage import saved
-from kontor.llm.tokenizing import ByteTokenizer, default_tokenizer
+from kontor.llm.tokenizing import default_tokenizer, shared_tokenizer
 
 SEQUENCE_TOKENS = 1024
 GRAIN = 8
@@ -38,7 +38,7 @@ def _batch(columns: list, schema: str) -> pa.RecordBatch:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_json: str, size: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode = ByteTokenizer(tokenizer_json).encode
+    encode = shared_tokenizer(tokenizer_json).encode
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

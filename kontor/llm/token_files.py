@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kontor.catalog import read_table
 from kontor.llm.integer_blocks import Packed, pack, unpack
-from kontor.llm.tokenizing import ByteTokenizer, default_tokenizer
+from kontor.llm.tokenizing import default_tokenizer, shared_tokenizer
 from kontor.session import work_dir
 
 FRAME_IDS = 65_536
@@ -31,7 +31,7 @@ FRAME = ("part int, first long, doc_ids array<long>, lengths array<int>, n int,
 
 
 def _frames(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode = ByteTokenizer(tokenizer_json).encode
+    encode = shared_tokenizer(tokenizer_json).encode
     part, first = TaskContext.get().partitionId(), 0
     end = np.array([end_id], dtype="<u4")
     doc_ids, texts, waiting = [], [], 0
@@ -69,7 +69,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ordered.mapInArrow(encode, FRAME).write.parquet(path)
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             ids = unpack(Packed(row["n"], np.frombuffer(row["minimum"], np.uint32), np.frombuffer(row["width"], np.uint8),
@@ -80,7 +80,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row["part"]] * len(pieces), pa.int32()), pa.array(row["first"] + edges[:-1], pa.int64()),
                  pa.array(row["doc_ids"], pa.int64()), pa.array(row["lengths"], pa.int64()),
-                 pa.array([zlib.crc32(p) for p in pieces], pa.int64()), pa.array(pieces, pa.binary())],
+                 pa.array([zlib.crc32(p) for p in pieces], pa.int64()), pa.array(pieces if with_ids else [None] * len(pieces), pa.binary())],
                 names=["part", "first", "doc_id", "n_tokens", "ids_crc32", "ids"])
 
 
@@ -93,7 +93,8 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     parts = (frames.groupBy("part").agg(F.sum("n").alias("n"))
              .select(F.col("part").alias("_part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
-    docs = frames.mapInArrow(_documents, "part int, first long, doc_id long, n_tokens long, ids_crc32 long, ids binary")
+    docs = frames.mapInArrow(partial(_documents, with_ids=with_ids),
+                             "part int, first long, doc_id long, n_tokens long, ids_crc32 long, ids binary")
     columns = ["doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids_crc32"]
     return (docs if with_ids else docs.drop("ids")).join(parts, F.col("part") == F.col("_part")).select(
         *columns, *["ids"] * with_ids)

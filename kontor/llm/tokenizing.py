@@ -23,9 +23,10 @@ class ByteTokenizer:
     fraction of encoding them.  Texts in which a space stands between other white space are encoded whole.
     """
 
-    MAX_WORDS = 250_000
+    MAX_WORDS = 400_000
     WORDS_AT_ONCE = 2_000
     SPACE_BETWEEN_SPACES = re.compile(r"\s \s")
+    MARKS = (".", ",")  # never part of a token with letters
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -36,6 +37,7 @@ class ByteTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # a space
+        self.marks = {m: ids.tobytes() for m, ids in zip(self.MARKS, self._whole(list(self.MARKS)))}
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}  # gives back words that are still in use
 
@@ -43,13 +45,17 @@ class ByteTokenizer:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        groups = [words[i: i + self.WORDS_AT_ONCE] for i in range(0, len(words), self.WORDS_AT_ONCE)]
+        marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()]
+        stems = [w[:-1] for w in marked if w[:-1] not in self.known]
+        plain = list(dict.fromkeys(stems + list(set(words).difference(marked))))
+        groups = [plain[i: i + self.WORDS_AT_ONCE] for i in range(0, len(plain), self.WORDS_AT_ONCE)]
         for group, ids in zip(groups, self._whole(["".join(" " + w for w in group) for group in groups])):
             edges = [*np.flatnonzero(self.starts_word[ids]).tolist(), len(ids)]
             if len(edges) != len(group) + 1:
                 raise ValueError("the tokenizer does not start a token at each space")
             data = ids.tobytes()
             self.known.update((w, data[4 * a: 4 * b]) for w, a, b in zip(group, edges, edges[1:]))
+        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids as unsigned 32-bit integers; null counts as empty."""
@@ -61,7 +67,7 @@ class ByteTokenizer:
         if len(self.known) > self.MAX_WORDS:
             self.known, self.earlier = {}, self.known
         new = []
-        for word in dict.fromkeys(w for w in words if w not in self.known):
+        for word in set(words).difference(self.known):
             ids = self.earlier.get(word)
             if ids is None:
                 new.append(word)
@@ -71,3 +77,14 @@ class ByteTokenizer:
             self._learn(new)
         start = self._whole([first])[0].tobytes() if first else b""
         return np.frombuffer(start + b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+
+
+def shared_tokenizer(tokenizer_json: str) -> ByteTokenizer:
+    """One tokenizer for each Python worker, which then knows the words of the tasks that it ran before."""
+    import tokenizers
+
+    kept = tokenizers.__dict__.setdefault("_shared_by_worker", {})  # a module outlives a task
+    if tokenizer_json not in kept:
+        kept.clear()
+        kept[tokenizer_json] = ByteTokenizer(tokenizer_json)
+    return kept[tokenizer_json]
