@@ -2,7 +2,8 @@
 
 Documents with the same words are compared once.  The others meet where a band of their signatures agrees.  In each
 such bucket all documents are first compared with one of them, which joins a large group of copies by as many pairs as
-it has members.  Then only documents of one bucket that are still apart are compared with each other.
+it has members.  Then only documents of one bucket that are still apart are compared with each other: pair by pair in
+small buckets, and in large ones tile by tile with matrix products, of which only the groups found come out.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ BANDS, ROWS = 25, 5
 SIGNATURE = 128
 #: One bit of each component: at a similarity of 0.8 they differ in 13 of 128, and in over 30 with odds under 1e-6.
 MAX_BITS = 30
+#: Buckets with more documents are compared in tiles of about ``TILE`` documents.
+SMALL_BUCKET, TILE = 16, 256
+COLUMNS_AT_ONCE = 8_192
 
 
 def _shingles(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -87,6 +91,48 @@ def _linked(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFra
     return both.filter(common >= min_similarity * union).select("u", "v")
 
 
+def _tile_groups(tile: pa.Table, min_similarity: float) -> pa.Table:
+    """Joins each document of a tile to the first one that links lead to."""
+    docs, sets = tile.column("doc").to_numpy(), tile.column("shingles").combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    _, column, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(docs)), sizes)[times[column] > 1]
+    _, column = np.unique(column[times[column] > 1], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(docs), len(docs)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS_AT_ONCE):
+        a, b = np.searchsorted(column, [start, start + COLUMNS_AT_ONCE])
+        held = np.zeros((len(docs), COLUMNS_AT_ONCE), dtype=np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        common += held @ held.T
+    linked = common >= min_similarity * (sizes[:, None] + sizes[None, :] - common)
+    first = np.full(len(docs), -1)
+    for i in range(len(docs)):
+        reached = np.zeros(len(docs), dtype=bool)
+        reached[i] = first[i] < 0
+        new = reached.copy()
+        while new.any():
+            new = linked[new].any(axis=0) & ~reached
+            reached |= new
+        first[reached] = i
+    at = np.flatnonzero(first != np.arange(len(docs)))
+    return pa.table({"u": docs[first[at]], "v": docs[at]})
+
+
+def _linked_in_tiles(members: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs ``u, v`` that join the linked documents of each bucket, for rows of ``bucket, doc, members``.
+
+    Every two tiles of a bucket are laid together once, so each two documents meet.
+    """
+    tiles = F.ceil(F.col("members") / TILE).cast("int")
+    own = F.pmod(F.xxhash64("doc"), tiles).cast("int")
+    laid = (members.select("bucket", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
+            .select("bucket", "doc", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    return laid.join(sets, "doc").groupBy("bucket", "i", "j").applyInArrow(
+        lambda tile: _tile_groups(tile, min_similarity), "u long, v long")
+
+
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id, group_id, group_size, kept``.
 
@@ -114,14 +160,19 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     parts = saved(connected_components(nodes, links).toDF("doc", "part"), "document-parts")
 
     placed = buckets.drop("centre", "members").join(parts, "doc")
-    apart = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    placed = saved(placed.join(apart.select("bucket"), "bucket", "left_semi"), "buckets-apart")
+    apart = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                          F.count(F.lit(1)).alias("members"))
+             .filter("low < high").select("bucket", "members"))
+    placed = saved(placed.join(apart, "bucket"), "buckets-apart")
+    small = placed.filter(F.col("members") <= SMALL_BUCKET)
     close = F.expr(f"a.bucket = b.bucket and a.part < b.part and least(a.n, b.n) >= {min_similarity} * greatest(a.n, b.n)"
                    f" and bit_count(a.bits_1 ^ b.bits_1) + bit_count(a.bits_2 ^ b.bits_2) <= {MAX_BITS}")
-    rest = (placed.alias("a").join(placed.alias("b"), close)
+    rest = (small.alias("a").join(small.alias("b"), close)
             .select(F.least("a.doc", "b.doc").alias("u"), F.greatest("a.doc", "b.doc").alias("v")).distinct()
             .join(star, ["u", "v"], "left_anti"))
-    more = saved(_linked(rest, sets, min_similarity), "more-document-links")
+    large = placed.filter(F.col("members") > SMALL_BUCKET).select("bucket", "doc", "members")
+    more = saved(_linked(rest, sets, min_similarity).unionByName(_linked_in_tiles(large, sets, min_similarity)),
+                 "more-document-links")
     parts = connected_components(nodes, links.unionByName(more)).toDF("_doc", "part")
 
     grouped = saved(texts.join(parts, F.col("doc") == F.col("_doc"), "left")

@@ -19,7 +19,7 @@ RUNS = (3, 4, 5, 6)
 DIMENSIONS = 8
 MIN_DOCUMENTS = 3
 #: Words that only documents of the first label hold, at most so many of those seen once or twice.
-RARE_WORDS = 60_000
+RARE_WORDS = 50_000
 SLICE_BYTES = 1_000_000
 
 #: ASCII letters and digits and all other bytes stay; what remains of ASCII separates words.

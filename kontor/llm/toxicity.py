@@ -16,8 +16,8 @@ from kontor.llm.subword_model import Model, score, train
 
 THRESHOLD = 0.3
 #: The model is fitted on at most so many labelled documents of each label, none longer than ``SAMPLE_CHARS``.
-SAMPLE_DOCUMENTS = {1: 2_000, 0: 4_000}
-SAMPLE_CHARS = 20_000
+SAMPLE_DOCUMENTS = {1: 1_500, 0: 3_000}
+SAMPLE_CHARS = 10_000
 
 
 def held_out(doc_id: Column) -> Column:
