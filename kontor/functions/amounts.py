@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kontor.functions.space import strip_space
+
 # Optional minus, digits ungrouped or in dot-separated groups of three, comma, two decimals, optional unit.
 AMOUNT_DE_PATTERN = r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]{2}( EUR)?$"
 AMOUNT_TYPE = "decimal(18,2)"
 
 
 def is_amount_de(col: Column) -> Column:
-    return F.trim(col).rlike(AMOUNT_DE_PATTERN)
+    return strip_space(col).rlike(AMOUNT_DE_PATTERN)
 
 
 def parse_amount_de(col: Column) -> Column:
     """Well-formed German amount -> decimal; anything else (and NULL) -> NULL."""
-    text = F.trim(col)
+    text = strip_space(col)
     number = F.translate(F.regexp_replace(text, " EUR$", ""), ",.", ".")
     return F.when(text.rlike(AMOUNT_DE_PATTERN), number.try_cast(AMOUNT_TYPE))
 

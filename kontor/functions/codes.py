@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kontor.functions.space import strip_space
+
 CANONICAL_CATEGORIES = ["Typ A", "Typ B", "Typ C"]
 CANONICAL_STATUSES = ["active", "cancelled"]
 
@@ -39,7 +41,7 @@ def _literal_map(mapping: dict[str, str]) -> Column:
 
 def lookup_code(col: Column, mapping: dict[str, str]) -> Column:
     """Trim, lower-case and look up; unknown codes, NULL, '' and 'n/a' give NULL."""
-    return F.try_element_at(_literal_map(mapping), F.lower(F.trim(col)))
+    return F.try_element_at(_literal_map(mapping), F.lower(strip_space(col)))
 
 
 def normalize_category(col: Column, source: str | None = None) -> Column:

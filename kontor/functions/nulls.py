@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kontor.functions.space import strip_space
+
 # Field values that a pandas-style CSV reader turns into NULL by default.
 CSV_NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
                    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
@@ -20,9 +22,8 @@ def null_if_token(col: Column, tokens: list[str] = CSV_NULL_TOKENS) -> Column:
 
 def null_if_trimmed_token(col: Column, tokens: list[str] = SOURCE_NULL_TOKENS) -> Column:
     """NULL when the value with surrounding white space removed equals a token exactly."""
-    stripped = F.regexp_replace(col, r"^\s+|\s+$", "")
-    return F.when(~stripped.isin(tokens), col)
+    return F.when(~strip_space(col).isin(tokens), col)
 
 
 def is_missing(col: Column, tokens: list[str] = SOURCE_NULL_TOKENS) -> Column:
-    return col.isNull() | F.trim(col).isin(tokens)
+    return col.isNull() | strip_space(col).isin(tokens)

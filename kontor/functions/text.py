@@ -12,18 +12,22 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kontor.functions.space import WHITE_SPACE
+
 LATIN1_ONLY = r"(?s)^[\x{00}-\x{FF}]*\z"
 
 # German letters folded to two-letter spellings before other diacritics are dropped.
 GERMAN_FOLDS = [("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss")]
+# The same umlauts as a letter and a combining mark, and all other combining marks.
+SPLIT_UMLAUT, COMBINING_MARKS = "([aou])\\x{308}", r"[\x{300}-\x{36F}]"
 # Letters whose base letter has no Unicode decomposition.
 EXTRA_BASE_LETTERS = {"ł": "l", "đ": "d", "ø": "o", "ħ": "h", "ı": "i", "ŧ": "t", "ŀ": "l", "ð": "d"}
 
 
 def _diacritic_table() -> tuple[str, str]:
-    """Lower-case Latin letters U+00C0..U+024F with a diacritic -> their ASCII base letter."""
+    """Lower-case Latin letters U+00C0..U+024F and U+1E00..U+1EFF with a diacritic -> their ASCII base letter."""
     src, dst = [], []
-    for cp in range(0xC0, 0x250):
+    for cp in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]:
         ch = chr(cp)
         if ch != ch.lower() or ch in "äöüß":
             continue
@@ -63,8 +67,9 @@ def fold_text(col: Column) -> Column:
     out = F.lower(repair_mojibake(col))
     for letter, spelled in GERMAN_FOLDS:
         out = F.replace(out, F.lit(letter), F.lit(spelled))
+    out = F.regexp_replace(F.regexp_replace(out, SPLIT_UMLAUT, "$1e"), COMBINING_MARKS, "")
     out = F.translate(out, DIACRITIC_FROM + "-", DIACRITIC_TO + " ")
-    return F.trim(F.regexp_replace(out, r"\s+", " "))
+    return F.trim(F.regexp_replace(out, WHITE_SPACE + "+", " "))
 
 
 def street_key(col: Column) -> Column:

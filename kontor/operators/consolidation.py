@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kontor.functions.space import strip_space
 from kontor.functions.text import repair_mojibake
 
 GOLDEN_FIELDS = ["first_name", "last_name", "date_of_birth", "street", "postal_code", "city", "email"]
@@ -33,7 +34,7 @@ def golden_records(customers: DataFrame, entities: DataFrame) -> DataFrame:
         if f == "date_of_birth":
             v = F.col(f).cast("string")
         else:
-            v = F.trim(repair_mojibake(F.col(f)))
+            v = strip_space(repair_mojibake(F.col(f)))
         cleaned.append(F.struct(F.lit(f).alias("field"), F.nullif(v, F.lit("")).alias("value")))
     cells = members.select("entity_id", _priority(F.col("source")).alias("prio"),
                            F.explode(F.array(*cleaned)).alias("c")).select("entity_id", "prio", "c.field", "c.value")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 BOOL_FEATURES = ["first_equal", "postal_equal", "email_equal"]
 DISTANCE_FEATURES = ["last_distance", "street_distance", "city_distance"]
-DISTANCE_CAP = 10
 
 
 def feature_columns(features: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -22,7 +21,7 @@ def feature_columns(features: DataFrame) -> tuple[DataFrame, list[str]]:
                  F.col(c).isNull().cast("double").alias(f"m_{c}")]
         names += [f"x_{c}", f"m_{c}"]
     for c in DISTANCE_FEATURES:
-        cols += [F.coalesce(F.least(F.col(c), F.lit(DISTANCE_CAP)).cast("double"), F.lit(0.0)).alias(f"x_{c}"),
+        cols += [F.coalesce(F.log1p(F.col(c)), F.lit(0.0)).alias(f"x_{c}"),
                  F.col(c).isNull().cast("double").alias(f"m_{c}")]
         names += [f"x_{c}", f"m_{c}"]
     return features.select("*", *cols), names

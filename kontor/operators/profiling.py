@@ -37,7 +37,7 @@ def _unpivot(df: DataFrame, table: str) -> DataFrame:
     return df.select(F.explode(F.array(*entries)).alias("e")).select(F.lit(table).alias("table_name"), "e.*")
 
 
-def profile_table(df: DataFrame, table: str, approx: bool = False, rsd: float = 0.02) -> DataFrame:
+def profile_table(df: DataFrame, table: str, approx: bool = False, rsd: float = 0.005) -> DataFrame:
     cells = _unpivot(df, table)
     value = F.col("value")
     trimmed = F.trim(value)

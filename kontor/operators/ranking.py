@@ -33,13 +33,17 @@ def _with_offsets(df: DataFrame, bucket_col: str, order: list[Column], rank_col:
 def hash_rank(df: DataFrame, hash_col: str, tie_cols: list[str], rank_col: str = "rank",
               bits: int = DEFAULT_HASH_BITS) -> DataFrame:
     """0-based position by ``(hash_col, *tie_cols)`` ascending, where ``hash_col`` is a 32-bit hash."""
-    bucketed = df.withColumn("_bucket", F.shiftright(F.col(hash_col), 32 - bits))
+    first = -(2**bits) - 1  # below all others, as NULL sorts first
+    bucketed = df.withColumn("_bucket", F.coalesce(F.shiftright(F.col(hash_col), 32 - bits), F.lit(first)))
     order = [F.col(hash_col)] + [F.col(c) for c in tie_cols]
     return _with_offsets(bucketed, "_bucket", order, rank_col)
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", n_buckets: int | None = None) -> DataFrame:
-    """0-based position by an arbitrary sort order, via range partitioning on the order."""
+    """0-based position by an arbitrary sort order, via range partitioning on the order.
+
+    Range boundaries come from a sample, so the partitioned rows are checkpointed before they are counted and numbered.
+    """
     n = n_buckets or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    parted = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id())
+    parted = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
     return _with_offsets(parted, "_bucket", order, rank_col)

@@ -105,7 +105,7 @@ def validate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     CSV records are exploded once and counted per file (a partial aggregate); JSON arrays are checked inside
     each file's row.  A file's header is parsed once per file, never once per record.
     """
-    from kontor.sources.delimited import explode_records
+    from kontor.sources.delimited import explode_records, field_by_name
     d = read_table(spark, base_dir, "deliveries")
     name = dl.key_file_name(F.col("object_key"))
     file_key = ["object_key", "delivered_at"]
@@ -117,7 +117,7 @@ def validate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
         if fmt == "csv":
             expected = F.array(*[F.lit(c) for c in loaders.RAW_COLUMNS[table]])
             records = explode_records(files, file_key)
-            value = F.try_element_at(F.col("fields"), F.array_position(F.col("header"), F.lit(date_field)).cast("int"))
+            value = field_by_name(F.col("header"), F.col("fields"), date_field)
             bad = value.isNotNull() & ~value.isin(CSV_NULL_TOKENS) & ~valid(value)
             counts = records.groupBy(*file_key).agg(F.count(F.lit(1)).alias("_n"), F.count_if(bad).alias("_bad"))
             header = split_fields(F.element_at(split_records(F.col("content")), 1))
@@ -182,10 +182,10 @@ def merge_deliveries(base: DataFrame, deliveries: DataFrame, table: str, key: st
     ext = "csv" if loaders.DELIVERED_FEEDS[table][2] == "csv" else "json"
     updates = loaders.parse_feed(loaders.feed_files(deliveries, table), table)
     upd = updates.select(F.struct(F.lit(1).alias("tier"), _export_day(F.col("object_key"), ext).alias("day"),
-                                  F.col("delivered_at").cast("string").alias("at"), F.col("record_no").alias("pos"),
+                                  F.col("delivered_at").alias("at"), F.col("record_no").alias("pos"),
                                   F.struct(*cols).alias("row")).alias("o"), F.col(key).alias("_k"),
                          F.struct(*cols).alias("row"))
-    base_rows = base.select(F.struct(F.lit(0).alias("tier"), F.lit("").alias("day"), F.lit("").alias("at"),
+    base_rows = base.select(F.struct(F.lit(0).alias("tier"), F.lit("").alias("day"), F.lit(None).cast("timestamp").alias("at"),
                                      F.lit(0).cast("bigint").alias("pos"), F.struct(*cols).alias("row")).alias("o"),
                             F.col(key).alias("_k"), F.struct(*cols).alias("row"))
     merged = base_rows.unionByName(upd).groupBy("_k").agg(F.max_by("row", "o").alias("row"))
@@ -196,7 +196,7 @@ def _merge_job(spark: SparkSession, base_dir: str, table: str, key: str, out_dir
     out_dir = out_dir or work_dir(spark, f"merged-{table}")
     merged = merge_deliveries(read_table(spark, base_dir, table), read_table(spark, base_dir, "deliveries"),
                               table, key)
-    merged.write.mode("overwrite").parquet(out_dir)
+    merged.write.mode("errorifexists").parquet(out_dir)  # an earlier state is never overwritten
     return spark.read.parquet(out_dir)
 
 

@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from kontor.functions.nulls import CSV_NULL_TOKENS
 
-# One record: runs of unquoted characters (no line break) and quoted runs (which may hold line breaks).
-RECORD_PATTERN = r'(?:[^"\n]++|"(?:[^"]++|"")*+")++'
-# One field: starts at the record start or after ';'; quoted (ending at ';' or the record end) or plain.
-FIELD_PATTERN = r'(?<=^|;)("(?:[^"]++|"")*+"(?=;|\z)|[^;]*)'
+# A field is quoted only if it starts with a quote; a quote elsewhere is a plain character.  Quoted text may hold ';' and
+# line breaks, and what follows its end up to the next ';' still belongs to the field.
+QUOTED = r'"(?:[^"]++|"")*+"?'
+RECORD_PATTERN = rf'(?:{QUOTED})?+[^;\n]*+(?:;(?:{QUOTED})?+[^;\n]*+)*+'
+FIELD_PATTERN = rf'(?<=^|;)((?:{QUOTED})?+[^;]*+)'
 BOM = "﻿"
 
 
 def _unquote(field: F.Column) -> F.Column:
-    quoted = field.rlike(r'(?s)^".*"\z')
-    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    parts = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
+    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, parts, 2))).otherwise(field)
 
 
 def split_fields(record: F.Column) -> F.Column:

@@ -6,7 +6,7 @@ more than once; the *current version* of a key is its latest delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor.session import work_dir
@@ -70,32 +70,28 @@ def list_landed_files(deliveries: DataFrame, prefix: str) -> DataFrame:
     return ranked.select("object_key", (F.col("_rank") + 1).cast("int").alias("position"))
 
 
-def land_versions(deliveries: DataFrame) -> DataFrame:
-    """One row per object key describing its current landed version.
+def changed_versions(deliveries: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The deliveries whose content differs from the one before, without their content.
 
-    ``landed_at`` is the first delivery after the last delivery whose content differed from the current
-    content, so an unchanged repeat is not landed again.
+    ``stored`` holds the latest version landed per key; only later deliveries count then, and the first of them is
+    compared with it.  So content that returns to an earlier state is a version of its own.
     """
     hashed = deliveries.select(
         "object_key", "delivered_at", F.sha2(F.col("content"), 256).alias("sha256"),
-        F.octet_length("content").cast("bigint").alias("n_bytes"))
-    current = (hashed.groupBy("object_key")
-               .agg(F.max_by(F.struct("sha256", "n_bytes"), "delivered_at").alias("cur")))
-    joined = hashed.join(current, "object_key")
-    last_diff = (joined.groupBy("object_key")
-                 .agg(F.max(F.when(F.col("sha256") != F.col("cur.sha256"), F.col("delivered_at"))).alias("last_diff"),
-                      F.first("cur").alias("cur")))
-    landed = (hashed.join(last_diff, "object_key")
-              .filter(F.col("last_diff").isNull() | (F.col("delivered_at") > F.col("last_diff")))
-              .groupBy("object_key")
-              .agg(F.min("delivered_at").alias("landed_at"), F.first("cur").alias("cur")))
-    return landed.select(
+        F.octet_length("content").cast("bigint").alias("n_bytes")).distinct()
+    if stored is None:
+        hashed = hashed.withColumn("_known", F.lit(None).cast("string"))
+    else:
+        latest = stored.select("object_key", F.col("landed_at").alias("_at"), F.col("sha256").alias("_known"))
+        hashed = (hashed.join(latest, "object_key", "left")
+                  .filter(F.col("_at").isNull() | (F.col("delivered_at") > F.col("_at"))).drop("_at"))
+    before = F.lag("sha256").over(Window.partitionBy("object_key").orderBy("delivered_at"))
+    changed = hashed.withColumn("_before", F.coalesce(before, "_known"))
+    return changed.filter(~F.col("sha256").eqNullSafe(F.col("_before"))).select(
         "object_key",
         key_source(F.col("object_key")).alias("source"),
         key_file_name(F.col("object_key")).alias("file_name"),
-        "landed_at",
-        F.col("cur.sha256").alias("sha256"),
-        F.col("cur.n_bytes").alias("n_bytes"))
+        F.col("delivered_at").alias("landed_at"), "sha256", "n_bytes")
 
 
 LANDING_COLUMNS = ["object_key", "source", "file_name", "landed_at", "sha256", "n_bytes", "content"]
@@ -104,17 +100,14 @@ LANDING_COLUMNS = ["object_key", "source", "file_name", "landed_at", "sha256", "
 def land_raw_files(spark: SparkSession, deliveries: DataFrame, landing_dir: str) -> DataFrame:
     """Store every delivered file unchanged under ``landing_dir``, appending only changed content.
 
-    The store is a Parquet table partitioned by source; each row keeps one version of one file.  A version
-    already stored (same key and SHA-256) is skipped, so rerunning over the same deliveries appends nothing.
+    The store is a Parquet table partitioned by source; each row keeps one version of one file.  All versions since
+    the last run are stored; an unchanged repeat is not, so rerunning over the same deliveries appends nothing.
     Returns the current version per key as read back from the store.
     """
-    versions = land_versions(deliveries)
-    contents = (deliveries.select("object_key", "delivered_at", "content")
-                .withColumnRenamed("delivered_at", "landed_at"))
-    candidates = versions.join(contents, ["object_key", "landed_at"]).dropDuplicates(["object_key", "sha256"])
-    existing = _read_landing(spark, landing_dir)
-    if existing is not None:
-        candidates = candidates.join(existing.select("object_key", "sha256"), ["object_key", "sha256"], "left_anti")
+    stored = None if _read_landing(spark, landing_dir) is None else latest_landed(spark, landing_dir)
+    contents = deliveries.select("object_key", F.col("delivered_at").alias("landed_at"), "content")
+    candidates = (changed_versions(deliveries, stored).join(contents, ["object_key", "landed_at"])
+                  .dropDuplicates(["object_key", "landed_at"]))
     candidates.select(*LANDING_COLUMNS).write.mode("append").partitionBy("source").parquet(landing_dir)
     return latest_landed(spark, landing_dir)
 
