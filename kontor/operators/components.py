@@ -33,6 +33,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("u") != F.col("v")).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node points at one smaller node at most, and at none that points on."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("is_centre")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("is_centre")))
+    ends = ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("is_centre").alias("is_centre"))
+    return ends.filter("points > 1 or points = 1 and is_centre = 1").isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, component)`` for every node; component is the smallest node of its component.
 
@@ -41,15 +49,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     current = (edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                .filter(F.col("u") != F.col("v")).distinct())
     current = current.checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = (nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
-                   + current.join(nxt, ["u", "v"], "left_anti").limit(1).count())
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    rounds = 0
+    while not _are_stars(current):
+        if rounds == max_rounds:
+            raise RuntimeError("connected components did not converge")
+        current = _small_star(_large_star(current)).checkpoint()
+        rounds += 1
     labels = current.groupBy("u").agg(F.min("v").alias("component"))
     return (nodes.select("node").distinct().join(labels.withColumnRenamed("u", "node"), "node", "left")
             .select("node", F.least(F.coalesce("component", F.col("node")), F.col("node")).alias("component")))
