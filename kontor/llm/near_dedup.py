@@ -173,7 +173,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     large = placed.filter(F.col("members") > SMALL_BUCKET).select("bucket", "doc", "members")
     more = saved(_linked(rest, sets, min_similarity).unionByName(_linked_in_tiles(large, sets, min_similarity)),
                  "more-document-links")
-    parts = connected_components(nodes, links.unionByName(more)).toDF("_doc", "part")
+    found = parts.select(F.col("doc").alias("u"), F.col("part").alias("v"))
+    parts = connected_components(nodes, found.unionByName(more)).toDF("_doc", "part")
 
     grouped = saved(texts.join(parts, F.col("doc") == F.col("_doc"), "left")
                     .select(*same, F.coalesce("part", "doc").alias("group_id")), "text-groups")
