@@ -19,9 +19,22 @@ def _result(table: str, column: str, check: str, n_checked: F.Column, n_failed:
             n_checked.cast("bigint").alias("n_checked"), n_failed.cast("bigint").alias("n_failed")]
 
 
-def not_null_check(df: DataFrame, table: str, column: str) -> DataFrame:
+def not_null(column: str) -> tuple[str, str, F.Column, F.Column]:
+    """Fails rows whose value is NULL or empty."""
     c = F.col(column)
-    return df.agg(*_result(table, column, "not_null", F.count(F.lit(1)), F.count_if(c.isNull() | (c == ""))))
+    return column, "not_null", F.count(F.lit(1)), F.count_if(c.isNull() | (c == ""))
+
+
+def complies(column: str, check: str, ok: F.Column) -> tuple[str, str, F.Column, F.Column]:
+    """Checks non-NULL values only; ``ok`` is the compliance predicate."""
+    c = F.col(column)
+    return column, check, F.count_if(c.isNotNull()), F.count_if(c.isNotNull() & ~F.coalesce(ok, F.lit(False)))
+
+
+def row_checks(df: DataFrame, table: str, checks: list[tuple[str, str, F.Column, F.Column]]) -> DataFrame:
+    """All checks that look at one row at a time, in one aggregation over the table."""
+    results = F.array(*[F.struct(*_result(table, *check)) for check in checks])
+    return df.agg(results.alias("results")).select(F.inline("results"))
 
 
 def unique_check(df: DataFrame, table: str, column: str) -> DataFrame:
@@ -32,13 +45,6 @@ def unique_check(df: DataFrame, table: str, column: str) -> DataFrame:
                                              F.lit(0))))
 
 
-def value_check(df: DataFrame, table: str, column: str, check: str, ok: F.Column) -> DataFrame:
-    """Checks non-NULL values only; ``ok`` is the compliance predicate."""
-    c = F.col(column)
-    return df.agg(*_result(table, column, check, F.count_if(c.isNotNull()),
-                           F.count_if(c.isNotNull() & ~F.coalesce(ok, F.lit(False)))))
-
-
 def foreign_key_check(child: DataFrame, table: str, column: str, parent_ids: DataFrame) -> DataFrame:
     """Non-NULL references that match no parent id (exact comparison)."""
     refs = child.select(F.col(column).alias("_ref")).filter(F.col("_ref").isNotNull())
@@ -55,32 +61,25 @@ def amount_in_range(amount: F.Column, low: float = 0.01, high: float = 10_000_00
 
 def check_quality(raw: dict[str, DataFrame]) -> DataFrame:
     """Not-null, unique, date, allowed-value, range and foreign-key checks over the six raw tables."""
-    ca, ka = raw["raw_customers_a"], raw["raw_contracts_a"]
-    cb, kb = raw["raw_customers_b"], raw["raw_contracts_b"]
-    cc, kc = raw["raw_customers_c"], raw["raw_contracts_c"]
+    dmy = lambda c: complies(c, "date", is_valid_dmy(F.trim(F.col(c))))
+    iso = lambda c: complies(c, "date", is_valid_iso(F.trim(F.col(c))))
+    status = lambda *allowed: complies("status", "in_set", F.col("status").isin(*allowed))
+    amount = lambda c, parsed: complies(c, "range", amount_in_range(parsed(F.col(c))))
+    by_row = {
+        "raw_customers_a": [dmy("geburtsdatum")],
+        "raw_contracts_a": [dmy("beginn"), status("aktiv", "gekuendigt"), amount("betrag", parse_amount_de)],
+        "raw_customers_b": [iso("date_of_birth")],
+        "raw_contracts_b": [iso("start_date"), status("active", "cancelled"), amount("amount", round_to_cents)],
+        "raw_customers_c": [dmy("geb_dat")],
+        "raw_contracts_c": [dmy("beginn"), status("1", "0"), amount("betrag", parse_amount_de)],
+    }
+    references = [("raw_contracts_a", "raw_customers_a", "kundennr"), ("raw_contracts_b", "raw_customers_b", "customer_id"),
+                  ("raw_contracts_c", "raw_customers_c", "cust_no")]
     parts = []
     for name, df in raw.items():
         first = df.columns[0]
-        parts += [not_null_check(df, name, first), unique_check(df, name, first)]
-    dmy = lambda c: is_valid_dmy(F.trim(F.col(c)))
-    iso = lambda c: is_valid_iso(F.trim(F.col(c)))
-    parts += [
-        value_check(ca, "raw_customers_a", "geburtsdatum", "date", dmy("geburtsdatum")),
-        value_check(ka, "raw_contracts_a", "beginn", "date", dmy("beginn")),
-        value_check(cc, "raw_customers_c", "geb_dat", "date", dmy("geb_dat")),
-        value_check(kc, "raw_contracts_c", "beginn", "date", dmy("beginn")),
-        value_check(cb, "raw_customers_b", "date_of_birth", "date", iso("date_of_birth")),
-        value_check(kb, "raw_contracts_b", "start_date", "date", iso("start_date")),
-        value_check(ka, "raw_contracts_a", "status", "in_set", F.col("status").isin("aktiv", "gekuendigt")),
-        value_check(kb, "raw_contracts_b", "status", "in_set", F.col("status").isin("active", "cancelled")),
-        value_check(kc, "raw_contracts_c", "status", "in_set", F.col("status").isin("1", "0")),
-        value_check(ka, "raw_contracts_a", "betrag", "range", amount_in_range(parse_amount_de(F.col("betrag")))),
-        value_check(kc, "raw_contracts_c", "betrag", "range", amount_in_range(parse_amount_de(F.col("betrag")))),
-        value_check(kb, "raw_contracts_b", "amount", "range", amount_in_range(round_to_cents(F.col("amount")))),
-        foreign_key_check(ka, "raw_contracts_a", "kundennr", ca.select("kundennr")),
-        foreign_key_check(kb, "raw_contracts_b", "customer_id", cb.select("customer_id")),
-        foreign_key_check(kc, "raw_contracts_c", "cust_no", cc.select("cust_no")),
-    ]
+        parts += [row_checks(df, name, [not_null(first), *by_row[name]]), unique_check(df, name, first)]
+    parts += [foreign_key_check(raw[child], child, column, raw[parent].select(column)) for child, parent, column in references]
     return reduce(DataFrame.unionByName, [p.select(*RESULT_COLUMNS) for p in parts])
 
 
