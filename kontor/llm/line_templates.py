@@ -1,8 +1,9 @@
 """Dropping lines that recur across documents, such as licence notes, menus and log lines with changing fields.
 
 Lines are parsed by a tree of fixed depth, as log parsers do: first by their number of words, then by their first two
-words, in which digits stand for each other.  Within such a leaf, a word that few documents have at its place is a
-variable field.  What remains is the line's template, and lines whose template recurs in enough documents are dropped.
+words, in which digits stand for each other.  Within such a leaf, a word that far fewer documents have at its place than
+the line's other words is a variable field, however many documents there are.  What remains is the line's template, and
+lines whose template recurs in enough documents are dropped.
 Documents with equal texts count once, so copies of a document do not empty each other.
 """
 
@@ -28,6 +29,29 @@ def _leaf(line: Column) -> Column:
     return F.xxhash64(F.regexp_count(line, F.lit(_WORDS)), F.split(lead, r"[\x20\x09-\x0D]+"))
 
 
+def _templates(lines: DataFrame, min_documents: int, min_constant: float) -> DataFrame:
+    """``leaf, line, n, template, needed``: the templates that a line may have, for the levels of its common words by place.
+
+    Each level of the line's words is tried as the least one of a constant word.  The template must then recur in more
+    documents than the words that it leaves open, so ``needed`` grows with their level.  Where it leaves common words open,
+    most words after the leading ones must be constant or hold digits, or else phrases of running text would count.
+    """
+    words = F.split("line", " ")
+    levels = F.transform(words, lambda w, i: F.named_struct(
+        F.lit("word"), w, F.lit("place"), i, F.lit("level"), F.coalesce(F.try_element_at("common", i), F.lit(-1))))
+    tried = (lines.filter(F.size("common") >= min_constant * F.size(words))
+             .select("leaf", "line", "n", levels.alias("words"), F.explode(F.array_distinct(F.map_values("common"))).alias("least")))
+    constant = lambda w: w["level"] >= F.col("least")
+    number = lambda test: F.size(F.filter("words", test))
+    later = lambda w: w["place"] >= LEADING_WORDS
+    still_open = number(lambda w: later(w) & ~constant(w) & ~w["word"].rlike("[0-9]"))
+    highest = F.array_max(F.transform("words", lambda w: F.when(constant(w), -1).otherwise(w["level"])))
+    return (tried.filter(number(constant) >= min_constant * F.size("words")).withColumn("open", highest)
+            .filter((F.col("open") < 0) | (still_open == 0) | (still_open < number(lambda w: later(w) & constant(w))))
+            .select("leaf", "line", "n", F.array_join(F.transform("words", lambda w: F.when(constant(w), w["word"]).otherwise("<*>")), " ")
+                    .alias("template"), (min_documents * F.pow(F.lit(2.0), F.col("open") + 1)).alias("needed")))
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_constant: float = MIN_CONSTANT) -> DataFrame:
     """``doc_id, line_no, template`` of each line to drop; variable fields read ``<*>``."""
     lines = saved(docs.select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -46,16 +70,16 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_con
     distinct = saved(found.select("leaf", "line", "body").distinct().groupBy("leaf", "line")
                      .agg(F.count(F.lit(1)).alias("n")), "distinct-lines")
     words = distinct.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("place", "word"))
-    constant = saved(words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_documents)
-                     .drop("n"), "constant-words")
-    places = (words.join(constant, ["leaf", "place", "word"]).groupBy("leaf", "line", "n")
-              .agg(F.collect_set("place").alias("constant")))
-    template = F.transform(F.split("line", " "), lambda w, i: F.when(F.array_contains("constant", i), w).otherwise("<*>"))
-    templates = (places.filter(F.size("constant") >= min_constant * F.size(F.split("line", " ")))
-                 .select("leaf", "line", "n", F.array_join(template, " ").alias("template")))
-    templates = saved(templates, "line-templates")
-    often = templates.groupBy("leaf", "template").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_documents).drop("n")
-    dropped = saved(templates.drop("n").join(often, ["leaf", "template"]), "recurring-templates")
+    counts = words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_documents)
+    common = saved(counts.select("leaf", "place", "word", F.floor(F.log2(F.col("n") / min_documents)).cast("int").alias("level")),
+                   "common-words")
+    places = (words.join(common, ["leaf", "place", "word"]).groupBy("leaf", "line", "n")
+              .agg(F.map_from_entries(F.collect_list(F.struct("place", "level"))).alias("common")))
+    templates = saved(_templates(places, min_documents, min_constant), "line-templates")
+    often = templates.groupBy("leaf", "template").agg(F.sum("n").alias("documents")).filter(F.col("documents") >= min_documents)
+    dropped = saved(templates.join(often, ["leaf", "template"]).filter(F.col("documents") >= F.col("needed"))
+                    .groupBy("leaf", "line").agg(F.max(F.struct("documents", "template"))["template"].alias("template")),
+                    "recurring-templates")
     return found.join(dropped, ["leaf", "line"]).select("doc_id", "line_no", "template")
 
 

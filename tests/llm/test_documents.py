@@ -128,6 +128,19 @@ def test_recurring_lines(docs, rows, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def _left(spark, texts):
+    """The texts, by id, that keep a line."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"] for r in line_templates.drop_recurring_lines(docs).collect() if r["text"]}
+
+
+@pytest.mark.parametrize("n", [300, 10_000])
+def test_fields_are_found_at_any_number_of_documents(spark, n):
+    rng = random.Random(n)  # made-up log lines
+    logins = [f"User {rng.randrange(100)} logged in from host {rng.randrange(100)} today" for _ in range(n)]
+    assert _left(spark, logins + ["User 5 wrote a letter to nobody yesterday"]) == {n}
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     sizes = defaultdict(int)
     for _, text, source, *_ in rows:
