@@ -1,7 +1,7 @@
 """Dropping lines that recur across documents, such as licence notes, menus and log lines with changing fields.
 
 Lines are parsed by a tree of fixed depth, as log parsers do: first by their number of words, then by their first two
-words, in which digits stand for each other.  Within such a leaf, a word that far fewer documents have at its place than
+words, in which all words with digits, such as request ids, stand for each other.  Within such a leaf, a word that far fewer documents have at its place than
 the line's other words is a variable field, however many documents there are.  What remains is the line's template, and
 lines whose template recurs in enough documents are dropped.
 Documents with equal texts count once, so copies of a document do not empty each other.
@@ -22,10 +22,13 @@ LEADING_WORDS = 2
 _WORDS = r"[^\x20\x09-\x0D]+"
 _LEAD = rf"^[\x20\x09-\x0D]*({_WORDS}(?:[\x20\x09-\x0D]+{_WORDS}){{0,{LEADING_WORDS - 1}}})"
 
+#: A whole word that holds a digit.
+_NUMBERED = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+
 
 def _leaf(line: Column) -> Column:
     """The leaf of the parse tree that a line falls into."""
-    lead = F.regexp_replace(F.regexp_extract(line, _LEAD, 1), "[0-9]+", "0")
+    lead = F.regexp_replace(F.regexp_extract(line, _LEAD, 1), _NUMBERED, "0")
     return F.xxhash64(F.regexp_count(line, F.lit(_WORDS)), F.split(lead, r"[\x20\x09-\x0D]+"))
 
 

@@ -141,6 +141,12 @@ def test_fields_are_found_at_any_number_of_documents(spark, n):
     assert _left(spark, logins + ["User 5 wrote a letter to nobody yesterday"]) == {n}
 
 
+def test_lines_that_begin_with_an_id_recur(spark):
+    rng = random.Random(3)  # made-up request ids
+    ids = [f"{rng.choice('abcdef')}{rng.randrange(10)}{rng.getrandbits(64):x}" for _ in range(200)]
+    assert _left(spark, [f"req-{i} page served from cache" for i in ids]) == set()
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     sizes = defaultdict(int)
     for _, text, source, *_ in rows:
