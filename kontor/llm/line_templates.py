@@ -32,6 +32,17 @@ def _leaf(line: Column) -> Column:
     return F.xxhash64(F.regexp_count(line, F.lit(_WORDS)), F.split(lead, r"[\x20\x09-\x0D]+"))
 
 
+def _documents(parts: DataFrame, several: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, n``: in how many documents each part of the lines occurs.
+
+    The documents of all lines are added up.  Documents with several lines in a leaf, the rows of ``several``, are then taken
+    off as often as they were counted again.
+    """
+    again = (parts.drop("n").join(several, ["leaf", "line"]).groupBy(*keys, "body").agg((1 - F.count(F.lit(1))).alias("n"))
+             .filter("n < 0"))
+    return parts.select(*keys, "n").unionByName(again.select(*keys, "n")).groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
 def _templates(lines: DataFrame, min_documents: int, min_constant: float) -> DataFrame:
     """``leaf, line, n, template, needed``: the templates that a line may have, for the levels of its common words by place.
 
@@ -70,16 +81,19 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_con
                                F.array_join(F.regexp_extract_all(F.col("all")[F.col("f.line_no")], F.lit(_WORDS), F.lit(0)), " ")
                                .alias("line")), "busy-lines")
     # Equal lines are one from here on, however many documents have them.
-    distinct = saved(found.select("leaf", "line", "body").distinct().groupBy("leaf", "line")
-                     .agg(F.count(F.lit(1)).alias("n")), "distinct-lines")
+    held = saved(found.select("leaf", "line", "body").distinct(), "held-lines")
+    distinct = saved(held.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n")), "distinct-lines")
+    several = held.groupBy("leaf", "body").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1").select("leaf", "body")
+    several = saved(held.join(several, ["leaf", "body"]), "lines-of-one-document")
     words = distinct.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("place", "word"))
-    counts = words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_documents)
+    counts = _documents(words, several, ["leaf", "place", "word"]).filter(F.col("n") >= min_documents)
     common = saved(counts.select("leaf", "place", "word", F.floor(F.log2(F.col("n") / min_documents)).cast("int").alias("level")),
                    "common-words")
     places = (words.join(common, ["leaf", "place", "word"]).groupBy("leaf", "line", "n")
               .agg(F.map_from_entries(F.collect_list(F.struct("place", "level"))).alias("common")))
     templates = saved(_templates(places, min_documents, min_constant), "line-templates")
-    often = templates.groupBy("leaf", "template").agg(F.sum("n").alias("documents")).filter(F.col("documents") >= min_documents)
+    often = (_documents(templates, several, ["leaf", "template"]).withColumnRenamed("n", "documents")
+             .filter(F.col("documents") >= min_documents))
     dropped = saved(templates.join(often, ["leaf", "template"]).filter(F.col("documents") >= F.col("needed"))
                     .groupBy("leaf", "line").agg(F.max(F.struct("documents", "template"))["template"].alias("template")),
                     "recurring-templates")

@@ -147,6 +147,14 @@ def test_lines_that_begin_with_an_id_recur(spark):
     assert _left(spark, [f"req-{i} page served from cache" for i in ids]) == set()
 
 
+def test_a_list_in_one_document_stays(spark):
+    rows = "\n".join(f"It was {a} of the {b}" for a, b in zip("abcdefghijkl", "mnopqrstuvwx"))
+    others = [f"It was x{i} y{i} z{i} v{i}" for i in range(12)]  # they share the opening words only
+    assert _left(spark, [rows, *others]) == set(range(13))
+    docs = spark.createDataFrame([(0, rows), *enumerate(others, 1)], "doc_id long, text string")
+    assert line_templates.recurring_lines(docs).count() == 0
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     sizes = defaultdict(int)
     for _, text, source, *_ in rows:
