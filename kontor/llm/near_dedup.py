@@ -58,8 +58,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for words in words_of(batch.column(1)):
             for row, hashes, shingles in _shingles(words):
-                elements, counts = np.unique(shingles, return_counts=True)
-                won = signature(elements, 1 + np.log(counts), SIGNATURE)
+                elements = np.unique(shingles)
+                won = signature(elements, np.ones(len(elements)), SIGNATURE)  # equal weights, as in the comparison
                 keys = band
                 for column in won[: BANDS * ROWS].reshape(BANDS, ROWS).T:
                     keys = mix(keys * np.uint64(31) + column)
@@ -136,8 +136,8 @@ def _linked_in_tiles(members: DataFrame, sets: DataFrame, min_similarity: float)
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id, group_id, group_size, kept``.
 
-    Two documents are linked when at least ``min_similarity`` of their distinct five-word shingles are common to both;
-    repeated shingles weigh more in the search only.  ``group_id`` is the smallest id that links lead to, and that
+    Two documents are linked when at least ``min_similarity`` of their distinct five-word shingles are common to both,
+    however often a text repeats them.  ``group_id`` is the smallest id that links lead to, and that
     document is kept.  Words are taken as they are.  Texts of fewer than five words are one shingle; null and empty texts
     are alone in their groups.  ``doc_id`` must be unique; other columns are ignored.
     """

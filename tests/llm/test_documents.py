@@ -103,6 +103,16 @@ def test_large_buckets_give_the_same_groups(docs, monkeypatch):
     assert sorted(map(tuple, near_dedup.near_duplicates(docs).collect())) == want
 
 
+def test_near_duplicates_that_repeat_a_passage(spark):
+    rng, texts = random.Random(8), []
+    for _ in range(100):
+        words = [f"w{rng.getrandbits(40)}" for _ in range(200)]
+        passage, rest = words[:60], words[60:]
+        texts += [" ".join(words), " ".join(passage * 50 + rest[:-10])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    assert all(r["group_id"] == r["doc_id"] // 2 * 2 for r in near_dedup.near_duplicates(docs).collect())
+
+
 def test_repeated_passages(docs, rows, empty):
     seen, want = set(), {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
