@@ -12,7 +12,7 @@ from kontor.catalog import read_table
 from kontor.llm.exact_dedup import drop_exact_duplicates
 from kontor.llm.mixing import mixed_documents
 from kontor.llm.near_dedup import drop_near_duplicates
-from kontor.llm.packing import pack_documents
+from kontor.llm.packing import pack_documents, sequences
 from kontor.llm.storage import saved
 from kontor.llm.tokenizing import default_tokenizer
 from kontor.llm.toxicity import drop_toxic
@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pieces of the tokenized documents with their places in the training sequences."""
-    return pack_documents(docs, default_tokenizer())[1]
+    """The training sequences: the token ids of all documents, packed."""
+    return sequences(*pack_documents(docs, default_tokenizer()))
 
 
 STAGES = [

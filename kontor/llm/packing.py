@@ -27,7 +27,7 @@ GRAIN = 8
 END_ID = 0
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
-PLACED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, place long"
+PLACED = "piece long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, place long"
 
 
 def _batch(columns: list, schema: str) -> pa.RecordBatch:
@@ -66,16 +66,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
 def _place(batches: Iterator[pa.RecordBatch], slots: Slots) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         grains, rank = (batch.column(name).to_numpy() for name in ("grains", "rank"))
-        yield _batch([*(batch.column(i) for i in range(5)), *locate(slots, grains, rank)], PLACED)
+        yield _batch([*(batch.column(i) for i in range(6)), *locate(slots, grains, rank)], PLACED)
 
 
 def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every row of the stored ``pieces``, without its ids, with its ``sequence_id`` and ``offset``."""
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    columns = ["piece", "doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     rows = pieces.select(*columns, F.ceil(F.col("length") / GRAIN).alias("grains"), F.lit(1).alias("one"),
                          unit_hash("doc_id", "start").alias("spread"))
     counts = {r["grains"]: r["count"] for r in rows.groupBy("grains").count().collect()}  # at most size / GRAIN rows
-    ranked = sum_before(rows, "grains", "spread", ["doc_id", "start", "ids_crc32"], "one", "rank")
+    ranked = sum_before(rows, "grains", "spread", ["doc_id", "start", "ids_crc32", "piece"], "one", "rank")
     placed = ranked.select(*columns, "grains", "rank").mapInArrow(
         partial(_place, slots=plan(counts, size // GRAIN)), PLACED)
     before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,22 +84,23 @@ def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS,
                    end_id: int = END_ID) -> tuple[DataFrame, DataFrame]:
-    """The stored pieces with their ids, and the place of each in the sequences.
+    """The stored pieces with their ids, and the place of each in the sequences; ``piece`` is the key of both.
 
     A document with a null or empty text is a piece of one end id.  Repeated ids are packed as documents of their own.
     """
-    pieces = saved(token_pieces(docs, tokenizer_file, size, end_id), "token-pieces")
+    pieces = token_pieces(docs, tokenizer_file, size, end_id).withColumn("piece", F.monotonically_increasing_id())
+    pieces = saved(pieces, "token-pieces")
     return pieces, place_pieces(pieces, size)
 
 
 def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
-    """``sequence_id, ids``: the packed sequences without padding; ``doc_id`` must be unique."""
-    parts = placed.join(pieces.select("doc_id", "start", "ids"), ["doc_id", "start"])
-    in_order = F.sort_array(F.collect_list(F.struct("offset", F.hex("ids").alias("ids"))))
+    """``sequence_id, ids``: the packed sequences without padding, as little-endian unsigned 32-bit integers."""
+    parts = placed.select("piece", "sequence_id", "offset").join(pieces.select("piece", "ids"), "piece")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     return parts.groupBy("sequence_id").agg(in_order.alias("parts")).select(
-        "sequence_id", F.unhex(F.array_join(F.col("parts.ids"), "")).alias("ids"))
+        "sequence_id", F.unhex(F.array_join(F.transform("parts.ids", F.hex), "")).alias("ids"))
 
 
 def pack_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all ``documents``: one row for each piece with its place."""
-    return pack_documents(read_table(spark, base_dir, "documents"), default_tokenizer())[1]
+    return pack_documents(read_table(spark, base_dir, "documents"), default_tokenizer())[1].drop("piece")

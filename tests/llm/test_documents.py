@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from kontor.llm import exact_dedup, line_templates, mixing, near_dedup, packing, repeated_passages, token_files, toxicity
 from kontor.llm.tokenizing import default_tokenizer
 
@@ -233,6 +234,30 @@ def test_packing_places_every_token_once(docs, token_ids, empty):
     assert packing.pack_documents(empty, default_tokenizer())[1].count() == 0
 
 
+def _trained_on(spark, rows, folder):
+    """How often each text of made-up rows of ``doc_id, text`` is in the sequences that the pipeline returns."""
+    from tokenizers import Tokenizer
+
+    spark.createDataFrame([(*r, "web") for r in rows], "doc_id long, text string, source string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, 0) for i in range(1, 9)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    tokenizer, times = Tokenizer.from_file(default_tokenizer()), defaultdict(int)
+    for r in corpus_pipeline.run(spark, str(folder)).collect():
+        ids = np.frombuffer(r["ids"], dtype="<u4")
+        for part in np.split(ids, np.flatnonzero(ids == packing.END_ID) + 1):
+            times[tokenizer.decode(part[:-1].tolist())] += 1 if len(part) else 0
+    return times
+
+
+def _sentence(i):
+    return " ".join(f"word{i}x{k}" for k in range(12))
+
+
+def test_pipeline_ends_with_the_ids_of_repeated_documents(spark, tmp_path):
+    times = _trained_on(spark, [(i, _sentence(i)) for i in range(1, 21)], tmp_path)
+    assert all(times[_sentence(i)] in (1, 2) for i in range(1, 21))
+    assert sum(times[_sentence(i)] for i in range(1, 21)) == 30  # the mix takes one and a half times the words
+
+
 def test_toxicity_finds_held_out_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{base}/labels.parquet").collect()}
