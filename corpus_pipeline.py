@@ -13,14 +13,18 @@ from kontor.llm.exact_dedup import drop_exact_duplicates
 from kontor.llm.mixing import mixed_documents
 from kontor.llm.near_dedup import drop_near_duplicates
 from kontor.llm.packing import pack_documents, sequences
+from kontor.llm.row_keys import ROW_KEY, with_row_key
 from kontor.llm.storage import saved
 from kontor.llm.tokenizing import default_tokenizer
 from kontor.llm.toxicity import drop_toxic
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that a classifier, trained on the ``labels`` table, finds toxic go."""
-    return drop_toxic(docs, read_table(spark, base_dir, "labels"))
+    """Documents that a classifier, trained on the ``labels`` table, finds toxic go.
+
+    The others get row keys, by which the later stages tell them apart, as ids may repeat or be missing.
+    """
+    return with_row_key(drop_toxic(docs, read_table(spark, base_dir, "labels")))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as their source's share of the mix asks for."""
-    return mixed_documents(docs)
+    return mixed_documents(docs).drop(ROW_KEY)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

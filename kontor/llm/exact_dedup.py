@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.catalog import read_table
+from kontor.llm.row_keys import by_id, keyed, without_rows
 from kontor.llm.storage import saved
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -63,12 +64,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns.
-
-    Rows that share an id stay or go together, and rows without an id stay.
-    """
-    gone = exact_duplicates(docs, id_col, text_col).filter("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(gone, id_col, "left_anti")
+    """The documents that stay, with all their columns; ids may repeat or be null, and one row of each group stays."""
+    rows = keyed(docs)
+    found = exact_duplicates(rows.select(by_id(id_col).alias("row"), F.col(text_col).alias("text")), "row")
+    return without_rows(rows, found.filter("not kept").select("doc_id.key"), docs.columns)
 
 
 def deduplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor.catalog import read_table
+from kontor.llm.row_keys import ROW_KEY, keyed
 from kontor.llm.running import sum_before, unit_hash
 from kontor.llm.storage import saved
 
@@ -58,19 +59,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
 
     ``taken`` counts the words that the mix takes from the document, repeats included: first words first, whole
     passes before a partial one.  Null texts have no words; null is a source of its own; the order depends on
-    ``seed`` and the ids alone, so reruns agree.
+    ``seed`` and the ids alone, so reruns agree.  Row keys, if ``docs`` has them, are kept and order rows of equal ids.
     """
-    sizes = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    key = [ROW_KEY] if ROW_KEY in docs.columns else []
+    sizes = saved(docs.select("doc_id", *key, "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     targets = saved(source_targets(sizes, weights, share, max_epochs), "mix-targets")
     named = targets.withColumnRenamed("source", "_source")
     rows = (sizes.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "source")
-            .withColumn("place", unit_hash(F.lit(seed), F.col("doc_id"))))
-    summed = sum_before(rows, "source_no", "place", ["doc_id", "size"], "size", "before")
+            .withColumn("place", unit_hash(F.lit(seed), F.col("doc_id"), *[F.when(F.col("doc_id").isNull(), F.col(k)) for k in key])))
+    summed = sum_before(rows, "source_no", "place", ["doc_id", "size", *key], "size", "before")
     budget = F.round("target").cast("bigint")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0))
     left = budget - passes * F.col("source_size")
     last = F.greatest(F.lit(0), F.least(F.col("size"), left - F.col("before")))
-    return summed.select("doc_id", "size", "source_size", "target",
+    return summed.select("doc_id", *key, "size", "source_size", "target",
                          (passes * F.col("size") + last).cast("bigint").alias("taken"))
 
 
@@ -83,15 +85,16 @@ def first_words(text: Column, n: Column) -> Column:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, the last time perhaps only its first words.
 
-    ``doc_id`` must be unique; all columns are kept.
+    Ids may repeat or be null; all columns are kept.
     """
-    mix = (mix_sources(docs, **options).filter("taken > 0")
-           .select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")))
+    rows = keyed(docs)
+    mix = (mix_sources(rows, **options).filter("taken > 0")
+           .select(F.col(ROW_KEY).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")))
     copies = F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)
     mix = mix.select("_id", "_size", "_taken", F.explode(copies).alias("_copy"))
     words = F.least(F.col("_size"), F.col("_taken") - F.col("_copy") * F.col("_size"))
     text = F.col("row.text")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(mix, F.col("doc_id") == F.col("_id"))
+    rows = rows.select(ROW_KEY, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(mix, F.col(ROW_KEY) == F.col("_id"))
     return rows.select(F.col("row").withField(
         "text", F.when(words < F.col("_size"), first_words(text, words)).otherwise(text)).alias("row")).select("row.*")
 

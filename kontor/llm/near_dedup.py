@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.catalog import read_table
+from kontor.llm.row_keys import ROW_KEY, by_id, keyed, without_rows
 from kontor.llm.storage import saved
 from kontor.llm.weighted_minhash import signature
 from kontor.llm.words import Words, mix, window_hashes, word_hashes, words_of
@@ -189,9 +190,15 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents that are kept, with all their columns."""
-    gone = near_duplicates(docs, **options).filter("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    """The documents that are kept, with all their columns; ids may repeat or be null, and one row of each group stays."""
+    rows = keyed(docs)
+    groups = (near_duplicates(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), **options).filter("group_size > 1")
+              .select(F.col("doc_id").alias("_key"), "group_id"))
+    members = saved(rows.select(by_id().alias("row")).join(groups, F.col("row.key") == F.col("_key"))
+                    .select("row", "group_id"), "near-copies")
+    kept = members.groupBy("group_id").agg(F.min("row")["key"].alias("_kept"))
+    gone = members.join(kept.select("_kept"), F.col("row.key") == F.col("_kept"), "left_anti")
+    return without_rows(rows, gone.select("row.key"), docs.columns)
 
 
 def deduplicate_near_documents(spark: SparkSession, base_dir: str) -> DataFrame:

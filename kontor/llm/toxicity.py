@@ -34,7 +34,7 @@ def train_model(docs: DataFrame, labels: DataFrame) -> Model:
         part = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).select("doc_id", "toxic")
         chosen = part if chosen is None else chosen.unionByName(part)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()  # as many as the sample
-    rows.sort(key=lambda r: (r["doc_id"], r["text"], r["toxic"]))
+    rows.sort(key=lambda r: (r["doc_id"], r["text"] or "", r["toxic"]))
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], dtype=np.int64))
 
 

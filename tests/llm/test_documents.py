@@ -258,6 +258,14 @@ def test_pipeline_ends_with_the_ids_of_repeated_documents(spark, tmp_path):
     assert sum(times[_sentence(i)] for i in range(1, 21)) == 30  # the mix takes one and a half times the words
 
 
+def test_pipeline_keeps_one_row_of_each_text_whatever_the_ids(spark, tmp_path):
+    rows = [(i, _sentence(i)) for i in range(1, 9)]
+    rows += [(9, _sentence(9))] * 4 + [(10, _sentence(1)), (10, _sentence(10)), (None, _sentence(11)), (None, _sentence(12)), (None, None)]
+    times = _trained_on(spark, rows, tmp_path)
+    assert all(times[_sentence(i)] in (1, 2) for i in range(1, 13))
+    assert sum(times[_sentence(i)] for i in range(1, 13)) == 18
+
+
 def test_toxicity_finds_held_out_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{base}/labels.parquet").collect()}
