@@ -1,12 +1,13 @@
 """Words of many texts at once, as numpy arrays over the UTF-8 bytes that Arrow delivers.
 
-A word is a longest run of bytes other than space, tab, line feed, vertical tab, form feed and carriage return.
-Word and window hashes are polynomial (Rabin-Karp) hashes modulo 2**64, so the hash of a run is the difference of
+A word is a longest run of bytes other than space, tab, line feed, vertical tab, form feed and carriage return, or other
+than the bytes that a caller names.  Word and window hashes are polynomial (Rabin-Karp) hashes modulo 2**64, so the hash of a run is the difference of
 two prefix sums, and no Python object is made per word.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,11 +17,18 @@ import pyarrow as pa
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: Each byte, with A to Z as a to z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 #: Texts are taken in slices of about so many bytes, which bounds the size of the arrays over them.
 SLICE_BYTES = 2_000_000
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
+#: From this many bytes on, words can be built that share their polynomial hash for every base modulo 2**64 (the shortest
+#: known take 1,024), so they get a digest instead.
+_LONG_WORD = 512
 
 
 class Words(NamedTuple):
@@ -54,15 +62,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
-def words_of(texts: pa.Array) -> Iterator[Words]:
-    """Find the words of every text, slice by slice; a text is never divided."""
+def words_of(texts: pa.Array, gaps: np.ndarray = IS_SPACE, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
+    """Find the words of every text, slice by slice; a text is never divided.
+
+    ``gaps`` holds for each byte value whether it stands between words.
+    """
     data, offsets = text_bytes(texts)
     row = 0
     while row < len(texts):
-        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + slice_bytes, side="right")) - 1)
         part, edges = data[offsets[row]: offsets[last]], offsets[row: last + 1] - offsets[row]
         inside = np.zeros(len(part) + 1, dtype=bool)
-        inside[:-1] = ~IS_SPACE[part]
+        inside[:-1] = ~gaps[part]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         begins[edges] = inside[edges]
@@ -87,7 +98,11 @@ def word_hashes(words: Words, seed: int = 0) -> np.ndarray:
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((words.data.astype(np.uint64) + np.uint64(1)) * _powers(base, n)[:n], out=sums[1:])
     back = _powers(pow(base, -1, 2**64), n)
-    return mix((sums[words.ends] - sums[words.starts]) * back[words.starts])
+    hashes = mix((sums[words.ends] - sums[words.starts]) * back[words.starts])
+    for i in np.flatnonzero(words.ends - words.starts >= _LONG_WORD):
+        digest = hashlib.blake2b(words.data[words.starts[i]: words.ends[i]], digest_size=8, salt=seed.to_bytes(8, "little"))
+        hashes[i] = int.from_bytes(digest.digest(), "little")
+    return hashes
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
