@@ -31,7 +31,7 @@ TOP = 2_000
 #: Bits of the map of frequent pairs: 8 MB.
 PAIR_BITS = 1 << 26
 #: Texts are counted in slices of about so many bytes, before their windows leave the task.
-_SLICE_BYTES = 6_000_000
+_SLICE_BYTES = 3_000_000
 #: A language's phrases are ranked in so many parts first.
 _RANKING_PARTS = 64
 

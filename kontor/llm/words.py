@@ -95,8 +95,12 @@ def word_hashes(words: Words, seed: int = 0) -> np.ndarray:
     """A 64-bit hash for each word; another seed gives independent hashes."""
     base = (_BYTE_BASE + 2 * seed * 0x2545F4914F6CDD1D) % 2**64
     n = len(words.data)
+    terms = words.data.astype(np.uint64)
+    terms += np.uint64(1)
+    terms *= _powers(base, n)[:n]
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((words.data.astype(np.uint64) + np.uint64(1)) * _powers(base, n)[:n], out=sums[1:])
+    np.cumsum(terms, out=sums[1:])
+    del terms
     back = _powers(pow(base, -1, 2**64), n)
     hashes = mix((sums[words.ends] - sums[words.starts]) * back[words.starts])
     for i in np.flatnonzero(words.ends - words.starts >= _LONG_WORD):
