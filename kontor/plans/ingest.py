@@ -15,7 +15,7 @@ from kontor.operators.ranking import global_rank
 from kontor.plans.staging import publish_views
 from kontor.session import work_dir
 from kontor.sources import deliveries as dl
-from kontor.sources import loaders
+from kontor.sources import loaders, pdf_tables
 from kontor.sources.delimited import split_fields, split_records, write_delimited
 from kontor.sources.json_envelope import write_json_envelope
 from kontor.sources.raw_tables import replace_table
@@ -32,6 +32,11 @@ def list_landed_files(spark: SparkSession, base_dir: str, prefix: str = "source_
     return dl.list_landed_files(read_table(spark, base_dir, "deliveries"), prefix)
 
 
+def read_pdf_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every table row that the partner PDF files print."""
+    return pdf_tables.read_pdf_tables(read_table(spark, base_dir, "partner_pdfs"))
+
+
 def _load(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     if table in loaders.DELIVERED_FEEDS:
         loaders.refresh_table(spark, table, deliveries=read_table(spark, base_dir, "deliveries"))

@@ -47,10 +47,11 @@ def publish_staging_views(spark: SparkSession, base_dir: str, register_raw: bool
 
 
 def publish_views(spark: SparkSession) -> DataFrame:
+    """The views belong to the catalog, so later sessions find them, too."""
     counts = []
     for source, table in RAW_CUSTOMER_TABLES.items():
         view = staging.STAGING_VIEWS[source]
-        create_or_replace_view(spark, view, staging.STAGE_CUSTOMERS[source], table)
+        create_or_replace_view(spark, view, staging.STAGE_CUSTOMERS[source], table, temporary=False)
         counts.append((view, spark.table(view).count()))
     return spark.createDataFrame(counts, "view_name string, n_rows bigint")
 
