@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from kontor.session import work_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that are made and run in this block give back the disk of their shuffles as soon as they end.
+
+    Otherwise the files stay until the driver's memory happens to be cleaned, and pile up over the steps of a job.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back.
@@ -15,5 +34,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     returned frame still reads it.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    with short_lived_shuffles(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
