@@ -30,8 +30,6 @@ TOP = 2_000
 
 #: Bits of the map of frequent pairs: 8 MB.
 PAIR_BITS = 1 << 26
-#: Texts are counted in slices of about so many bytes, before their windows leave the task.
-_SLICE_BYTES = 3_000_000
 #: A language's phrases are ranked in so many parts first.
 _RANKING_PARTS = 64
 
@@ -47,7 +45,7 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarr
     A pair is none if a break or the end of the text lies between its words.  Hashes depend on the language.
     """
     langs = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
-    for words in words_of(batch.column(2), _GAPS, _SLICE_BYTES):
+    for words in words_of(batch.column(2), _GAPS):
         if not len(words.starts):
             continue
         words = words._replace(data=LOWER[words.data])
