@@ -80,3 +80,30 @@ def customer_360(golden: DataFrame, by_entity: DataFrame) -> DataFrame:
         F.coalesce("n_contracts", F.lit(0)).cast("bigint").alias("n_contracts"),
         F.coalesce("n_active", F.lit(0)).cast("bigint").alias("n_active"),
         F.coalesce("total_amount", F.lit(0)).cast(MONEY_SUM).alias("total_amount"))
+
+
+# Each field that may need correcting, with the sources that carry it.
+CORRECTED_FIELDS = {
+    "first_name": ["source_a", "source_b", "source_c"],
+    "last_name": ["source_a", "source_b", "source_c"],
+    "date_of_birth": ["source_a", "source_b", "source_c"],
+    "street": ["source_a", "source_c"],
+    "postal_code": ["source_a", "source_b", "source_c"],
+    "city": ["source_a", "source_b", "source_c"],
+    "email": ["source_b"],
+}
+
+
+def source_corrections(customers: DataFrame, entities: DataFrame, golden: DataFrame) -> DataFrame:
+    """``source, customer_id, field, current_value, proposed_value``: what the sources should correct.
+
+    A field is listed if the person's golden record has a value for it and the source's, exactly as staged, is another or
+    missing.
+    """
+    proposed = golden.select("entity_id", *[F.col(f).cast("string").alias(f"_{f}") for f in CORRECTED_FIELDS])
+    rows = customers.join(entities, ["source", "customer_id"]).join(proposed, "entity_id")
+    fields = [F.when(F.col("source").isin(carried), F.struct(
+        F.lit(f).alias("field"), F.col(f).cast("string").alias("current_value"), F.col(f"_{f}").alias("proposed_value")))
+        for f, carried in CORRECTED_FIELDS.items()]
+    return (rows.select("source", "customer_id", F.explode(F.array(*fields)).alias("f")).select("source", "customer_id", "f.*")
+            .filter(F.col("proposed_value").isNotNull() & ~F.col("current_value").eqNullSafe(F.col("proposed_value"))).distinct())

@@ -77,15 +77,3 @@ def match_schemas(tables: dict[str, DataFrame], pairs: list[tuple[str, str]]) ->
              + WEIGHTS["type"] * F.col("type_match").cast("double"))
     w = Window.partitionBy("right_table", "right_column", "left_table").orderBy(F.desc("score"), "left_column")
     return out.withColumn("score", score).withColumn("rank", F.row_number().over(w))
-
-
-def predict_concepts(ranked: DataFrame, labels: DataFrame) -> DataFrame:
-    """Concepts of each right column: those of its best-ranked labelled left column.
-
-    ``labels``: (table_name, column_name, concept) of the anchor tables.
-    """
-    best = ranked.filter(F.col("rank") == 1)
-    lab = labels.select(F.col("table_name").alias("left_table"), F.col("column_name").alias("left_column"), "concept")
-    return (best.join(lab, ["left_table", "left_column"])
-            .select(F.col("right_table").alias("table_name"), F.col("right_column").alias("column_name"), "concept")
-            .distinct())

@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.catalog import read_table
+from kontor.catalog import CUSTOMER_ID_COLUMN, RAW_CUSTOMER_TABLES, read_table
 from kontor.functions.amounts import is_amount_de
 from kontor.functions.dates import is_valid_dmy, is_valid_iso
 from kontor.functions.nulls import CSV_NULL_TOKENS
+from kontor.operators.history import state_history
 from kontor.operators.ranking import global_rank
 from kontor.plans.staging import publish_views
 from kontor.session import work_dir
@@ -215,6 +216,33 @@ def merge_contract_deliveries_b(spark: SparkSession, base_dir: str, out_dir: str
     return _merge_job(spark, base_dir, "raw_contracts_b", "contract_id", out_dir)
 
 
+def customer_history_a(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every state of source A's customers with the period in which it held, written as a table.
+
+    Files take their place by export day, so the history is the same in whatever order they arrive.
+    """
+    table = "raw_customers_a"
+    out_dir = out_dir or work_dir(spark, "customer-history")
+    files = loaders.feed_files(read_table(spark, base_dir, "deliveries"), table)
+    updates = loaders.parse_feed(files, table).withColumn("day", dl.key_export_date(F.col("object_key")))
+    history = state_history(read_table(spark, base_dir, table), updates, "kundennr", loaders.RAW_COLUMNS[table],
+                            ["delivered_at", "record_no"])
+    history.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def delivered_customers(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The last delivered state of every customer of sources A and B by source; an impossible birth date is NULL."""
+    deliveries = read_table(spark, base_dir, "deliveries")
+    out = {}
+    for source in ("source_a", "source_b"):
+        table, key = RAW_CUSTOMER_TABLES[source], CUSTOMER_ID_COLUMN[source]
+        rows = merge_deliveries(read_table(spark, base_dir, table).limit(0), deliveries, table, key)
+        date = loaders.DATE_FIELDS[table]
+        out[source] = rows.filter(F.col(key).isNotNull()).withColumn(date, F.when(_date_check(table)(F.col(date)), F.col(date)))
+    return out
+
+
 def write_delimited_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write raw_customers_a as ';'-separated files with a header and read the files back."""
     out_dir = out_dir or work_dir(spark, "export-csv")

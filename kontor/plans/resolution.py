@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.catalog import read_table
-from kontor.operators import analytics, consolidation, evaluation, resolution
+from kontor.catalog import RAW_CONTRACT_TABLES, RAW_CUSTOMER_TABLES, read_raw_contracts, read_raw_customers, read_table
+from kontor.operators import analytics, concepts, consolidation, evaluation, linking, resolution
+from kontor.operators.cleaning import match_keys
 from kontor.operators.components import connected_components
+from kontor.operators.staging import union_customers
 from kontor.plans.common import contracts, customers, keys, keys_with_email
+from kontor.plans.ingest import delivered_customers
 from kontor.session import work_dir
 
 
@@ -66,10 +69,54 @@ def contracts_by_entity(spark: SparkSession, base_dir: str) -> DataFrame:
     return consolidation.contracts_by_entity(contracts(spark, base_dir), cluster_entities(spark, base_dir))
 
 
-def customer_360(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Golden record plus contract totals per person, written as the consolidated customer table."""
+def store_entities(spark: SparkSession, base_dir: str, entity_dir: str | None = None) -> str:
+    """Resolve all customers once and store them with their match keys for later jobs; returns the table's folder."""
+    entity_dir = entity_dir or work_dir(spark, "entity-table")
+    table = linking.entity_table(keys(spark, base_dir), cluster_entities(spark, base_dir))
+    table.write.mode("errorifexists").parquet(entity_dir)
+    return entity_dir
+
+
+def stored_entities(spark: SparkSession, entity_dir: str) -> DataFrame:
+    """(source, customer_id, entity_id) of the stored entity table."""
+    return spark.read.parquet(entity_dir).select("source", "customer_id", "entity_id").distinct()
+
+
+def link_new_customers(spark: SparkSession, base_dir: str, entity_dir: str | None = None) -> DataFrame:
+    """Attach delivered customers that the entity table does not have yet to its people, and add them to it.
+
+    Without ``entity_dir`` the customers of the raw tables are resolved first.  Stored rows are never changed, and a second run
+    over the same deliveries finds no new customer.
+    """
+    entity_dir = entity_dir or store_entities(spark, base_dir)
+    known = spark.read.parquet(entity_dir)
+    run_dir = work_dir(spark, "new-customers")
+    delivered = match_keys(union_customers(delivered_customers(spark, base_dir)))
+    delivered.join(known.select("source", "customer_id").distinct(), ["source", "customer_id"], "left_anti").write.parquet(f"{run_dir}/keys")
+    new = spark.read.parquet(f"{run_dir}/keys")
+    linking.link_records(new, known).write.parquet(f"{run_dir}/links")
+    links = spark.read.parquet(f"{run_dir}/links")
+    linking.entity_table(new, links.drop("n_existing")).write.mode("append").parquet(entity_dir)
+    return links
+
+
+def source_corrections(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each source should correct to agree with the golden records, written as one list per source."""
+    out_dir = out_dir or work_dir(spark, "corrections")
+    entities = stored_entities(spark, store_entities(spark, base_dir))
+    rows = customers(spark, base_dir)
+    found = consolidation.source_corrections(rows, entities, consolidation.golden_records(rows, entities))
+    found.write.mode("errorifexists").partitionBy("source").parquet(out_dir)
+    return spark.read.parquet(out_dir).select("source", "customer_id", "field", "current_value", "proposed_value")
+
+
+def customer_360(spark: SparkSession, base_dir: str, out_dir: str | None = None, entity_dir: str | None = None) -> DataFrame:
+    """Golden record plus contract totals per person, written as the consolidated customer table.
+
+    People are taken from the stored entity table if ``entity_dir`` names one.
+    """
     out_dir = out_dir or work_dir(spark, "customer-360")
-    entities = cluster_entities(spark, base_dir)
+    entities = stored_entities(spark, entity_dir or store_entities(spark, base_dir))
     golden = consolidation.golden_records(customers(spark, base_dir), entities)
     totals = consolidation.contracts_by_entity(contracts(spark, base_dir), entities)
     consolidation.customer_360(golden, totals).write.mode("errorifexists").parquet(out_dir)
@@ -151,25 +198,15 @@ def match_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
     return schema_match.match_schemas(raw_tables(spark, base_dir), _schema_pairs())
 
 
-def predicted_column_concepts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Concepts per column, each source predicted from the labels of the other two sources only."""
-    from kontor.operators import schema_match
-    labels = read_table(spark, base_dir, "column_mappings")
-    ranked = match_schemas(spark, base_dir)
-    parts = []
-    for src, tables in SCHEMA_SOURCES.items():
-        anchors = labels.filter(F.col("source") != src)
-        mine = ranked.filter(F.col("right_table").isin(*tables))
-        anchor_tables = [t for s, ts in SCHEMA_SOURCES.items() if s != src for t in ts]
-        best = mine.filter(F.col("left_table").isin(*anchor_tables)).drop("rank")
-        w = Window.partitionBy("right_table", "right_column").orderBy(F.desc("score"), "left_table", "left_column")
-        best = best.withColumn("rank", F.row_number().over(w))
-        parts.append(schema_match.predict_concepts(best, anchors))
-    from functools import reduce
-    return reduce(DataFrame.unionByName, parts)
+def schema_concepts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The concepts that each raw column carries, learnt from the labels of the other sources only."""
+    kinds = {"customers": {RAW_CUSTOMER_TABLES[s]: df for s, df in read_raw_customers(spark, base_dir).items()},
+             "contracts": {RAW_CONTRACT_TABLES[s]: df for s, df in read_raw_contracts(spark, base_dir).items()}}
+    return concepts.schema_concepts(kinds, read_table(spark, base_dir, "column_mappings"))
 
 
 def evaluate_schema_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Precision, recall and F1 of the predicted column concepts against the mapping labels."""
     truth = read_table(spark, base_dir, "column_mappings")
-    return evaluation.evaluate_schema_matches(predicted_column_concepts(spark, base_dir), truth)
+    predicted = schema_concepts(spark, base_dir).select("table_name", "column_name", F.explode("concepts").alias("concept"))
+    return evaluation.evaluate_schema_matches(predicted, truth)
