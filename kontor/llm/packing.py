@@ -25,6 +25,7 @@ from kontor.llm.tokenizing import default_tokenizer, shared_tokenizer
 SEQUENCE_TOKENS = 1024
 GRAIN = 8
 END_ID = 0
+PAD_ID = 0
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 PLACED = "piece long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, place long"
@@ -93,12 +94,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TO
     return pieces, place_pieces(pieces, size)
 
 
-def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
-    """``sequence_id, ids``: the packed sequences without padding, as little-endian unsigned 32-bit integers."""
+def sequences(pieces: DataFrame, placed: DataFrame, size: int = SEQUENCE_TOKENS, pad_id: int = PAD_ID) -> DataFrame:
+    """``sequence_id, ids``: the packed sequences as little-endian unsigned 32-bit integers.
+
+    Those whose length is no power of two are filled up to ``size`` with ``pad_id``.
+    """
     parts = placed.select("piece", "sequence_id", "offset").join(pieces.select("piece", "ids"), "piece")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    return parts.groupBy("sequence_id").agg(in_order.alias("parts")).select(
-        "sequence_id", F.unhex(F.array_join(F.transform("parts.ids", F.hex), "")).alias("ids"))
+    ids = F.unhex(F.array_join(F.transform("parts.ids", F.hex), ""))
+    joined = parts.groupBy("sequence_id").agg(in_order.alias("parts")).select("sequence_id", ids.alias("ids"))
+    padded = F.rpad("ids", F.lit(4 * size), F.lit(pad_id.to_bytes(4, "little")))
+    is_power = F.bit_count((F.octet_length("ids") / 4).cast("int")) == 1
+    return joined.select("sequence_id", F.when(is_power, F.col("ids")).otherwise(padded).alias("ids"))
 
 
 def pack_corpus(spark: SparkSession, base_dir: str) -> DataFrame:

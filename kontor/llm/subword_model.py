@@ -142,13 +142,11 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def train(texts: list[str | None], labels: np.ndarray, seed: int = 0) -> Model:
-    """Fit the classifier; without both labels, every text gets the share of the second one.
+    """Fit the classifier; where there is nothing to learn, as without both labels, every text scores 0.
 
     A quarter of the texts is kept from the words' counts and serves to turn scores into probabilities.
     """
     labels, rng = np.asarray(labels, dtype=np.int64), np.random.default_rng(seed)
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
-    plain = Model(np.zeros(BUCKETS, np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
     aside = np.zeros(len(labels), dtype=bool)
     for label in (0, 1):
         aside[rng.permutation(np.flatnonzero(labels == label))[::4]] = True
@@ -158,7 +156,7 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 0) -> Model:
     common = [w for w in held[0].keys() | held[1].keys() if held[0][w] + held[1][w] >= MIN_DOCUMENTS]
     rare = [w for w, n in held[0].items() if n < MIN_DOCUMENTS and w not in held[1]]
     if not held[0] or not held[1] or not common:
-        return plain
+        return Model(np.zeros(BUCKETS, np.float32), 0.0, 1.0, -500.0)
     rare.sort()
     words = sorted(common) + [rare[i] for i in rng.permutation(len(rare))[:RARE_WORDS]]
     # Both labels weigh alike, however many documents have them.

@@ -20,7 +20,8 @@ class ByteTokenizer:
 
     Such a tokenizer never joins a space with what stands before it, unless that is white space too.  So a text can
     be cut before its spaces, and the pieces' ids put together again; most words repeat, and looking them up costs a
-    fraction of encoding them.  Texts in which a space stands between other white space are encoded whole.
+    fraction of encoding them.  Texts in which a space stands between other white space, or that hold the name of a special
+    token, are encoded whole.
     """
 
     MAX_WORDS = 400_000
@@ -33,7 +34,7 @@ class ByteTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # a space
@@ -61,7 +62,7 @@ class ByteTokenizer:
         """The text's ids as unsigned 32-bit integers; null counts as empty."""
         if not text:
             return np.empty(0, dtype="<u4")
-        if self.SPACE_BETWEEN_SPACES.search(text):
+        if self.SPACE_BETWEEN_SPACES.search(text) or any(name in text for name in self.special):
             return self._whole([text])[0]
         first, *words = text.split(" ")
         if len(self.known) > self.MAX_WORDS:

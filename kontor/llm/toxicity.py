@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kontor.catalog import read_table
 from kontor.llm.subword_model import Model, score, train
 
 THRESHOLD = 0.3
-#: The model is fitted on at most so many labelled documents of each label, none longer than ``SAMPLE_CHARS``.
+#: The model is fitted on at most so many labelled documents of each label, and so many different words of each document.
 SAMPLE_DOCUMENTS = {1: 1_500, 0: 3_000}
-SAMPLE_CHARS = 10_000
+SAMPLE_WORDS = 3_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -25,37 +21,43 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _sampled_words(text: Column) -> Column:
+    """Different words of a text, at most ``SAMPLE_WORDS``, drawn evenly from the whole text."""
+    words = F.transform(F.array_distinct(F.split(F.lower(text), r"\s+")), lambda w: F.struct(F.xxhash64(w).alias("hash"), w.alias("word")))
+    return F.array_join(F.transform(F.slice(F.array_sort(words), 1, SAMPLE_WORDS), lambda w: w["word"]), " ")
+
+
 def train_model(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit the classifier on a bounded sample of the documents with a label; rows without one are left out."""
-    known = docs.select("doc_id", F.length("text").alias("n")).join(
-        labels.filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic"), "doc_id").filter(F.col("n") <= SAMPLE_CHARS)
+    """Fit the classifier on a bounded sample of the documents with a label.
+
+    Of rows with one id, one counts: the smallest text, toxic if any label says so.
+    """
+    known = labels.filter(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = docs.select("doc_id").distinct().join(known, "doc_id")
     chosen = None
     for label, n in SAMPLE_DOCUMENTS.items():
-        part = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).select("doc_id", "toxic")
+        part = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
         chosen = part if chosen is None else chosen.unionByName(part)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()  # as many as the sample
-    rows.sort(key=lambda r: (r["doc_id"], r["text"] or "", r["toxic"]))
+    texts = (docs.select("doc_id", _sampled_words(F.col("text")).alias("text")).join(F.broadcast(chosen), "doc_id")
+             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
+    rows = sorted(texts.collect(), key=lambda r: r["doc_id"])  # as many as the sample
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], dtype=np.int64))
 
 
-def _scored(batches: Iterator[pa.RecordBatch], model: Model, text: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        scores = pa.array(score(model, batch.column(text).to_pylist()))
-        yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*map(str, range(len(batch.columns))), "score"])
-
-
 def with_score(docs: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:
     """``docs`` with all columns and the toxicity of each whole text, from 0 to 1, in column ``name``.
 
     Null and empty texts get the score of a text without any telling word.
     """
-    plain = docs.toDF(*map(str, range(len(docs.columns))))
-    schema = T.StructType([*plain.schema.fields, T.StructField("score", T.DoubleType())])
-    return plain.mapInArrow(partial(_scored, model=model, text=docs.columns.index("text")), schema).toDF(*docs.columns, name)
+    @F.pandas_udf("double")
+    def toxicity(texts: pd.Series) -> pd.Series:
+        return pd.Series(score(model, texts.tolist()))
+
+    return docs.withColumn(name, toxicity("text"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``, with all their columns; all of them if the labels teach nothing."""
     name = "toxicity"
     while name in docs.columns:
         name += "_"

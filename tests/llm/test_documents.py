@@ -197,7 +197,6 @@ def token_ids(rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t, *_ in rows}
 
 
@@ -230,7 +229,7 @@ def test_packing_places_every_token_once(docs, token_ids, empty):
         filled[r["sequence_id"]] += r["length"]
     assert max(filled.values()) <= 1024 and len(filled) <= sum(filled.values()) / 1024 * 1.05 + 1
     sequences = {r["sequence_id"]: len(r["ids"]) // 4 for r in packing.sequences(pieces, placed).collect()}
-    assert sequences == filled
+    assert sequences == {i: n if n & (n - 1) == 0 else 1024 for i, n in filled.items()}
     assert packing.pack_documents(empty, default_tokenizer())[1].count() == 0
 
 
@@ -258,6 +257,11 @@ def test_pipeline_ends_with_the_ids_of_repeated_documents(spark, tmp_path):
     assert sum(times[_sentence(i)] for i in range(1, 21)) == 30  # the mix takes one and a half times the words
 
 
+def test_pipeline_keeps_documents_without_labels(spark, tmp_path):
+    times = _trained_on(spark, [(i, _sentence(i)) for i in range(20, 31)], tmp_path)
+    assert all(times[_sentence(i)] for i in range(20, 31))
+
+
 def test_pipeline_keeps_one_row_of_each_text_whatever_the_ids(spark, tmp_path):
     rows = [(i, _sentence(i)) for i in range(1, 9)]
     rows += [(9, _sentence(9))] * 4 + [(10, _sentence(1)), (10, _sentence(10)), (None, _sentence(11)), (None, _sentence(12)), (None, None)]
@@ -280,5 +284,17 @@ def test_toxicity_without_labels(docs, spark, empty):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.drop_toxic(empty, none).count() == 0
     one = spark.createDataFrame([(1, 0), (4, None), (7, 0)], "doc_id long, toxic int")
-    kept = toxicity.drop_toxic(docs, one)
-    assert kept.columns == docs.columns and kept.count() == docs.count()
+    for labels in (one, none, spark.createDataFrame([(1, 1)], one.schema)):
+        kept = toxicity.drop_toxic(docs, labels)
+        assert kept.columns == docs.columns and kept.count() == docs.count()
+
+
+def test_long_and_repeated_documents_train_the_toxicity_model(spark):
+    """Made-up texts of over 10,000 characters, of which the toxic ones hold one telling word; one row is repeated often."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeiounrst", k=5)) for _ in range(300)]
+    texts = [" ".join([*rng.choices(words, k=2500), *(["zzgrrk"] if i % 3 == 0 else [])]) for i in range(90)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(0, texts[0])] * 200
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)] + [(0, 1)] * 200, "doc_id long, toxic int")
+    assert {r["doc_id"] for r in toxicity.drop_toxic(docs, labels).collect()} == {i for i in range(90) if i % 3}
