@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.catalog import read_table
@@ -27,8 +27,9 @@ MIN_SIMILARITY = 0.8
 #: At a similarity of 0.8, a pair meets in at least one band with a probability above 0.9999.
 BANDS, ROWS = 25, 5
 SIGNATURE = 128
-#: One bit of each component: at a similarity of 0.8 they differ in 13 of 128, and in over 30 with odds under 1e-6.
-MAX_BITS = 30
+#: One bit of each component: at a similarity of 0.8 they differ in 13 of 128 on average, and in over 30 with odds of about 1e-5
+#: if the smaller text has ``SKETCHED_SHINGLES`` or more.  Texts with fewer vary more, and are always compared.
+MAX_BITS, SKETCHED_SHINGLES = 30, 200
 #: Buckets with more documents are compared in tiles of about ``TILE`` documents.
 SMALL_BUCKET, TILE = 16, 256
 COLUMNS_AT_ONCE = 8_192
@@ -122,14 +123,20 @@ def _tile_groups(tile: pa.Table, min_similarity: float) -> pa.Table:
 
 
 def _linked_in_tiles(members: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs ``u, v`` that join the linked documents of each bucket, for rows of ``bucket, doc, members``.
+    """Pairs ``u, v`` that join the linked documents of each bucket, for rows of ``bucket, doc, members, strays, stray``.
 
-    Every two tiles of a bucket are laid together once, so each two documents meet.
+    Only the ``strays`` need partners: the other documents of a bucket are in one group already.  So every tile of strays is
+    laid together once with every tile of the bucket.
     """
-    tiles = F.ceil(F.col("members") / TILE).cast("int")
-    own = F.pmod(F.xxhash64("doc"), tiles).cast("int")
-    laid = (members.select("bucket", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
-            .select("bucket", "doc", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    def tiles(n: str) -> Column:
+        return F.ceil(F.col(n) / TILE).cast("int")
+
+    def own(n: str) -> Column:
+        return F.pmod(F.xxhash64("doc"), tiles(n)).cast("int")
+
+    rows = members.filter("stray").select("bucket", "doc", own("strays").alias("i"), F.explode(F.sequence(F.lit(0), tiles("members") - 1)).alias("j"))
+    columns = members.select("bucket", "doc", F.explode(F.sequence(F.lit(0), tiles("strays") - 1)).alias("i"), own("members").alias("j"))
+    laid = rows.unionByName(columns).distinct()
     return laid.join(sets, "doc").groupBy("bucket", "i", "j").applyInArrow(
         lambda tile: _tile_groups(tile, min_similarity), "u long, v long")
 
@@ -140,7 +147,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     Two documents are linked when at least ``min_similarity`` of their distinct five-word shingles are common to both,
     however often a text repeats them.  ``group_id`` is the smallest id that links lead to, and that
     document is kept.  Words are taken as they are.  Texts of fewer than five words are one shingle; null and empty texts
-    are alone in their groups.  ``doc_id`` must be unique; other columns are ignored.
+    are alone in their groups.  Rows that share an id are in one group, the smallest that any of their texts belongs to.  Other
+    columns are ignored.
     """
     signed = saved(docs.select("doc_id", "text").mapInArrow(
         _signatures, "doc_id long, print_1 long, print_2 long, n long, bands array<long>, bits_1 long, bits_2 long"),
@@ -161,17 +169,20 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     parts = saved(connected_components(nodes, links).toDF("doc", "part"), "document-parts")
 
     placed = buckets.drop("centre", "members").join(parts, "doc")
-    apart = (placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                          F.count(F.lit(1)).alias("members"))
-             .filter("low < high").select("bucket", "members"))
+    by_part = placed.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
+    apart = (by_part.groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("largest"), F.sum("n").alias("members"))
+             .filter(F.col("members") > F.col("largest.n"))
+             .select("bucket", "members", (F.col("members") - F.col("largest.n")).alias("strays"), F.col("largest.part").alias("main")))
     placed = saved(placed.join(apart, "bucket"), "buckets-apart")
     small = placed.filter(F.col("members") <= SMALL_BUCKET)
     close = F.expr(f"a.bucket = b.bucket and a.part < b.part and least(a.n, b.n) >= {min_similarity} * greatest(a.n, b.n)"
-                   f" and bit_count(a.bits_1 ^ b.bits_1) + bit_count(a.bits_2 ^ b.bits_2) <= {MAX_BITS}")
+                   f" and (least(a.n, b.n) < {SKETCHED_SHINGLES}"
+                   f" or bit_count(a.bits_1 ^ b.bits_1) + bit_count(a.bits_2 ^ b.bits_2) <= {MAX_BITS})")
     rest = (small.alias("a").join(small.alias("b"), close)
             .select(F.least("a.doc", "b.doc").alias("u"), F.greatest("a.doc", "b.doc").alias("v")).distinct()
             .join(star, ["u", "v"], "left_anti"))
-    large = placed.filter(F.col("members") > SMALL_BUCKET).select("bucket", "doc", "members")
+    large = placed.filter(F.col("members") > SMALL_BUCKET).select(
+        "bucket", "doc", "members", "strays", (F.col("part") != F.col("main")).alias("stray"))
     more = saved(_linked(rest, sets, min_similarity).unionByName(_linked_in_tiles(large, sets, min_similarity)),
                  "more-document-links")
     found = parts.select(F.col("doc").alias("u"), F.col("part").alias("v"))
@@ -179,7 +190,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
 
     grouped = saved(texts.join(parts, F.col("doc") == F.col("_doc"), "left")
                     .select(*same, F.coalesce("part", "doc").alias("group_id")), "text-groups")
-    members = signed.select("doc_id", *same).join(grouped, same).select("doc_id", "group_id")
+    members = signed.select("doc_id", *same).join(grouped, same).groupBy("doc_id").agg(F.min("group_id").alias("group_id"))
     members = saved(docs.select("doc_id").join(members.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"),
                                                "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id")),
                     "document-groups")

@@ -114,6 +114,32 @@ def test_near_duplicates_that_repeat_a_passage(spark):
     assert all(r["group_id"] == r["doc_id"] // 2 * 2 for r in near_dedup.near_duplicates(docs).collect())
 
 
+def test_short_texts_with_four_of_five_shingles_in_common(spark):
+    rng, texts = random.Random(9), []
+    for _ in range(400):
+        words = [f"w{rng.getrandbits(40)}" for _ in range(9)]
+        texts += [" ".join(words), " ".join(words[:8])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    assert all(r["group_id"] == r["doc_id"] // 2 * 2 for r in near_dedup.near_duplicates(docs).collect())
+
+
+def test_rows_with_one_id_give_one_row_each(spark):
+    text, other = _sentence(1), _sentence(2)
+    docs = spark.createDataFrame([(3, text)] * 3 + [(2, text), (5, other), (5, text), (7, None), (7, None)], "doc_id long, text string")
+    got = sorted((r["doc_id"], r["group_id"], r["kept"]) for r in near_dedup.near_duplicates(docs).collect())
+    assert got == [(2, 2, True)] + [(3, 2, False)] * 3 + [(5, 2, False)] * 2 + [(7, 7, True)] * 2
+
+
+def test_strays_in_a_large_bucket_are_compared_with_all_of_it(spark, monkeypatch):
+    """Near copies of one text in two groups, which only a few documents between them link."""
+    monkeypatch.setattr(near_dedup, "SMALL_BUCKET", 4)
+    monkeypatch.setattr(near_dedup, "TILE", 16)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[k:] + [f"own{i}"]) for k in (0, 40, 80) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    assert {r["group_id"] for r in near_dedup.near_duplicates(docs).collect()} == {0}
+
+
 def test_repeated_passages(docs, rows, empty):
     seen, want = set(), {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
