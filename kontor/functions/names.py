@@ -12,9 +12,22 @@ from pyspark.sql import functions as F
 # Lower-case name particles that belong to the last name.
 NAME_PARTICLES = ["von", "van", "de", "der", "zu", "ter", "vom"]
 
-_P = "(?:" + "|".join(NAME_PARTICLES) + ")"
-# Longest suffix that starts at the beginning or after a space: particles, one space-free token, particles.
-LAST_NAME_PATTERN = r"(?:^|(?<= ))((?:" + _P + r" )*[^ ]+(?: " + _P + r")*)\z"
+
+def last_name_sql(name: str) -> str:
+    """SQL for the last name in the text column ``name``: its last word that is no particle, with the particles around it.
+
+    So it starts after the last but one word that is no particle.  NULL if the text is empty or ends with a space.
+    """
+    words = f"split({name}, ' ')"
+    particles = ", ".join(f"'{p}'" for p in NAME_PARTICLES)
+    proper = f"filter(sequence(1, size({words})), i -> NOT array_contains(array({particles}), {words}[i - 1]))"
+    start = f"coalesce(try_element_at({proper}, -2), 0) + 1"
+    return f"CASE WHEN right({name}, 1) NOT IN ('', ' ') THEN array_join(slice({words}, {start}, size({words})), ' ') END"
+
+
+def first_name_sql(name: str) -> str:
+    """SQL for what stands before the last name, trimmed; NULL without a last name."""
+    return f"trim(left({name}, length({name}) - length({last_name_sql(name)})))"
 
 
 def split_name_comma_last(col: Column) -> Column:
@@ -25,14 +38,3 @@ def split_name_comma_last(col: Column) -> Column:
 def split_name_comma_first(col: Column) -> Column:
     """Text between the first and second ``', '``; ``''`` when there is none."""
     return F.split_part(col, F.lit(", "), F.lit(2))
-
-
-def extract_last_name(col: Column) -> Column:
-    """Last token plus adjoining particles; NULL when nothing matches (e.g. a trailing space)."""
-    return F.nullif(F.regexp_extract(col, LAST_NAME_PATTERN, 1), F.lit(""))
-
-
-def extract_first_name(col: Column, last: Column | None = None) -> Column:
-    """Whatever precedes the last name, trimmed; NULL when the last name is NULL."""
-    last = extract_last_name(col) if last is None else last
-    return F.trim(F.left(col, F.length(col) - F.length(last)))

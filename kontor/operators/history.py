@@ -1,4 +1,4 @@
-"""The states of a record over time, with the period in which each held."""
+"""The latest state of a record, and all its states over time with the period in which each held."""
 
 from __future__ import annotations
 
@@ -28,3 +28,11 @@ def state_history(base: DataFrame, updates: DataFrame, key: str, columns: list[s
     return changed.withColumn("_next", following).select(
         key, F.col("day").alias("valid_from"), F.col("_next.day").alias("valid_to"),
         F.col("_next").isNull().alias("is_current"), *values)
+
+
+def latest_state(base: DataFrame, updates: DataFrame, key: str, columns: list[str], order: list[str]) -> DataFrame:
+    """One row of ``columns`` for each key: the last of its ``updates`` by ``order``, else the greatest of its ``base`` rows."""
+    row = F.struct(*columns)
+    first = base.groupBy(key).agg(F.max(row).alias("row")).withColumn("_tier", F.lit(0))
+    last = updates.groupBy(key).agg(F.max_by(row, F.struct(*order, row)).alias("row")).withColumn("_tier", F.lit(1))
+    return first.unionByName(last).groupBy(key).agg(F.max_by("row", "_tier").alias("row")).select("row.*")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kontor.functions.amounts import parse_amount_de, round_to_cents
 from kontor.functions.codes import normalize_category, normalize_status
 from kontor.functions.dates import DMY_SHAPE, ISO_SHAPE, parse_date_dmy, parse_date_iso
-from kontor.functions.names import LAST_NAME_PATTERN
+from kontor.functions.names import first_name_sql, last_name_sql
 from kontor.functions.addresses import CITY_PATTERN, POSTAL_PATTERN
 
 
@@ -41,14 +41,6 @@ def sql_date_iso(col: str) -> str:
     return sql_date(col, ISO_SHAPE, "yyyy-MM-dd", "ISO")
 
 
-def sql_last_name(col: str) -> str:
-    return f"nullif(regexp_extract({col}, {_sql_str(LAST_NAME_PATTERN)}, 1), '')"
-
-
-def sql_first_name(col: str) -> str:
-    return f"trim(left({col}, length({col}) - length({sql_last_name(col)})))"
-
-
 STAGE_CUSTOMERS_A = [
     "kundennr AS customer_id",
     "nachname AS last_name",
@@ -71,8 +63,8 @@ STAGE_CUSTOMERS_B = [
 
 STAGE_CUSTOMERS_C = [
     "cust_no AS customer_id",
-    f"{sql_first_name('name')} AS first_name",
-    f"{sql_last_name('name')} AS last_name",
+    f"{first_name_sql('name')} AS first_name",
+    f"{last_name_sql('name')} AS last_name",
     f"{sql_date_dmy('geb_dat')} AS date_of_birth",
     "split_part(adresse, ', ', 1) AS street",
     f"CASE WHEN adresse RLIKE {_sql_str(POSTAL_PATTERN)} THEN regexp_extract(adresse, {_sql_str(POSTAL_PATTERN)}, 1) END AS postal_code",

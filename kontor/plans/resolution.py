@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.catalog import RAW_CONTRACT_TABLES, RAW_CUSTOMER_TABLES, read_raw_contracts, read_raw_customers, read_table
-from kontor.operators import analytics, concepts, consolidation, evaluation, linking, resolution
+from kontor.operators import analytics, concepts, consolidation, evaluation, linking, match_errors, resolution
 from kontor.operators.cleaning import match_keys
 from kontor.operators.components import connected_components
 from kontor.operators.staging import union_customers
@@ -129,6 +129,18 @@ def evaluate_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.evaluate_matches(cluster_entities(spark, base_dir), truth)
 
 
+def explain_match_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair of records that the resolution gets wrong, with the step that caused it and the keys that differ."""
+    run_dir = work_dir(spark, "match-errors")
+    k = keys_with_email(spark, base_dir)
+    resolution.pair_features(resolution.block_candidates(k.drop("email")), k).write.parquet(f"{run_dir}/features")
+    features = spark.read.parquet(f"{run_dir}/features")
+    edges = resolution.cluster_edges_rule(features)
+    entities_from_edges(_nodes(spark, base_dir), edges).write.parquet(f"{run_dir}/entities")
+    return match_errors.explain_match_errors(spark.read.parquet(f"{run_dir}/entities"), read_table(spark, base_dir, "match_links"),
+                                             features, edges, k)
+
+
 def entity_overlap_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resolved people per combination of sources."""
     return analytics.entity_overlap_by_source(cluster_entities(spark, base_dir))

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from kontor.functions import addresses, amounts, codes, dates, names, text
-from kontor.operators import staging
 
 
 def values(spark, col_fn, inputs, schema="s string"):
@@ -25,11 +24,8 @@ NAME_CASES = [
 
 def test_free_text_names(spark):
     inputs = [c[0] for c in NAME_CASES]
-    assert values(spark, names.extract_first_name, inputs) == [c[1] for c in NAME_CASES]
-    assert values(spark, names.extract_last_name, inputs) == [c[2] for c in NAME_CASES]
-    sql_first = values(spark, lambda c: F.expr(staging.sql_first_name("s")), inputs)
-    sql_last = values(spark, lambda c: F.expr(staging.sql_last_name("s")), inputs)
-    assert sql_first == [c[1] for c in NAME_CASES] and sql_last == [c[2] for c in NAME_CASES]
+    assert values(spark, lambda c: F.expr(names.first_name_sql("s")), inputs) == [c[1] for c in NAME_CASES]
+    assert values(spark, lambda c: F.expr(names.last_name_sql("s")), inputs) == [c[2] for c in NAME_CASES]
 
 
 def test_comma_names(spark):
