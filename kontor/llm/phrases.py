@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor.catalog import read_table
-from kontor.llm.storage import saved, short_lived_shuffles
+from kontor.llm.storage import saved, step_settings
 from kontor.llm.words import LOWER, Words, mix, word_hashes, words_of
 
 MAX_WORDS = 5
@@ -69,7 +69,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def frequent_pairs(texts: DataFrame, min_count: int) -> bytes:
     """A map of ``PAIR_BITS`` bits; those of all pairs that occur at least ``min_count`` times are set."""
     bit = F.col("pair").bitwiseAND(PAIR_BITS - 1) + 1  # Spark's bitmaps count from 1
-    with short_lived_shuffles(texts.sparkSession):
+    with step_settings(texts.sparkSession):
         pairs = texts.mapInArrow(_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
         parts = (pairs.filter(F.col("n") >= min_count).groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))).collect()  # at most PAIR_BITS in all

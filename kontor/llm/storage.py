@@ -9,21 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kontor.session import work_dir
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Settings of the steps of a job.  Shuffle files go when their query ends; otherwise they stay until the driver's memory happens
+# to be cleaned, and pile up.  Texts go to Python in batches of a bounded size, as 10,000 long ones would fill the memory.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Queries that are made and run in this block give back the disk of their shuffles as soon as they end.
-
-    Otherwise the files stay until the driver's memory happens to be cleaned, and pile up over the steps of a job.
-    """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Queries that are made and run in this block use little disk and memory."""
+    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
+    for key, value in _STEP_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -34,6 +38,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     returned frame still reads it.
     """
     path = work_dir(df.sparkSession, name)
-    with short_lived_shuffles(df.sparkSession):
+    with step_settings(df.sparkSession):
         df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
