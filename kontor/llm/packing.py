@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor.catalog import read_table
@@ -27,7 +27,7 @@ GRAIN = 8
 END_ID = 0
 PAD_ID = 0
 
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, short_ids binary"
 PLACED = "piece long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, place long"
 
 
@@ -45,8 +45,9 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_json: str, size: int, e
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             ids = np.append(encode(text.as_py()), np.uint32(end_id)).astype("<u4")
             for start in range(0, len(ids), size):
-                piece = ids[start: start + size].tobytes()
-                rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece))
+                piece = ids[start: start + size]
+                short = piece.astype("<u2") if piece.max() < 2**16 else piece
+                rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), short.tobytes()))
             if len(rows) >= 2_000:
                 yield _batch(list(zip(*rows)), PIECE)
                 rows = []
@@ -57,7 +58,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_json: str, size: int, e
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """The ids of every whole text and ``end_id``, in pieces of at most ``size``; null counts as empty.
 
-    ``ids`` holds little-endian unsigned 32-bit integers.
+    ``short_ids`` holds little-endian unsigned integers of 16 bits if all ids of the piece fit, else of 32.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         cut = partial(_pieces, tokenizer_json=f.read(), size=size, end_id=end_id)
@@ -83,15 +84,23 @@ def place_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     return placed.select(*columns, "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
 
 
+def _hex_ids(short_ids: Column, length: Column) -> Column:
+    """The ids as little-endian unsigned 32-bit integers in hexadecimal digits."""
+    digits = F.hex(short_ids)
+    return F.when(F.length(digits) == 8 * length, digits).otherwise(F.regexp_replace(digits, "(.{4})", "$10000"))
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS,
                    end_id: int = END_ID) -> tuple[DataFrame, DataFrame]:
     """The stored pieces with their ids, and the place of each in the sequences; ``piece`` is the key of both.
 
+    ``ids`` are little-endian unsigned 32-bit integers.
     A document with a null or empty text is a piece of one end id.  Repeated ids are packed as documents of their own.
     """
     pieces = token_pieces(docs, tokenizer_file, size, end_id).withColumn("piece", F.monotonically_increasing_id())
     pieces = saved(pieces, "token-pieces")
-    return pieces, place_pieces(pieces, size)
+    ids = F.unhex(_hex_ids(F.col("short_ids"), F.col("length")))
+    return pieces.withColumn("ids", ids), place_pieces(pieces, size)
 
 
 def sequences(pieces: DataFrame, placed: DataFrame, size: int = SEQUENCE_TOKENS, pad_id: int = PAD_ID) -> DataFrame:
@@ -99,9 +108,9 @@ def sequences(pieces: DataFrame, placed: DataFrame, size: int = SEQUENCE_TOKENS,
 
     Those whose length is no power of two are filled up to ``size`` with ``pad_id``.
     """
-    parts = placed.select("piece", "sequence_id", "offset").join(pieces.select("piece", "ids"), "piece")
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    ids = F.unhex(F.array_join(F.transform("parts.ids", F.hex), ""))
+    parts = placed.select("piece", "sequence_id", "offset").join(pieces.select("piece", "length", "short_ids"), "piece")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "short_ids")))
+    ids = F.unhex(F.array_join(F.transform("parts", lambda p: _hex_ids(p["short_ids"], p["length"])), ""))
     joined = parts.groupBy("sequence_id").agg(in_order.alias("parts")).select("sequence_id", ids.alias("ids"))
     padded = F.rpad("ids", F.lit(4 * size), F.lit(pad_id.to_bytes(4, "little")))
     is_power = F.bit_count((F.octet_length("ids") / 4).cast("int")) == 1
