@@ -38,8 +38,8 @@ def train_model(docs: DataFrame, labels: DataFrame) -> Model:
     for label, n in SAMPLE_DOCUMENTS.items():
         part = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
         chosen = part if chosen is None else chosen.unionByName(part)
-    texts = (docs.select("doc_id", _sampled_words(F.col("text")).alias("text")).join(F.broadcast(chosen), "doc_id")
-             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    texts = texts.select("doc_id", "toxic", _sampled_words(F.col("text")).alias("text"))
     rows = sorted(texts.collect(), key=lambda r: r["doc_id"])  # as many as the sample
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], dtype=np.int64))
 
