@@ -20,16 +20,12 @@ MIN_CONSTANT = 0.5
 LEADING_WORDS = 2
 
 _WORDS = r"[^\x20\x09-\x0D]+"
-_LEAD = rf"^[\x20\x09-\x0D]*({_WORDS}(?:[\x20\x09-\x0D]+{_WORDS}){{0,{LEADING_WORDS - 1}}})"
 
-#: A whole word that holds a digit.
-_NUMBERED = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
-
-def _leaf(line: Column) -> Column:
-    """The leaf of the parse tree that a line falls into."""
-    lead = F.regexp_replace(F.regexp_extract(line, _LEAD, 1), _NUMBERED, "0")
-    return F.xxhash64(F.regexp_count(line, F.lit(_WORDS)), F.split(lead, r"[\x20\x09-\x0D]+"))
+def _leaf(words: Column) -> Column:
+    """The leaf of the parse tree that a line of these words falls into."""
+    lead = F.transform(F.slice(words, 1, LEADING_WORDS), lambda w: F.when(w.rlike("[0-9]"), "0").otherwise(w))
+    return F.xxhash64(F.size(words), lead)
 
 
 def _documents(parts: DataFrame, several: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,10 +46,9 @@ def _templates(lines: DataFrame, min_documents: int, min_constant: float) -> Dat
     documents than the words that it leaves open, so ``needed`` grows with their level.  Where it leaves common words open,
     most words after the leading ones must be constant or hold digits, or else phrases of running text would count.
     """
-    words = F.split("line", " ")
-    levels = F.transform(words, lambda w, i: F.named_struct(
+    levels = F.transform("words", lambda w, i: F.named_struct(
         F.lit("word"), w, F.lit("place"), i, F.lit("level"), F.coalesce(F.try_element_at("common", i), F.lit(-1))))
-    tried = (lines.filter(F.size("common") >= min_constant * F.size(words))
+    tried = (lines.filter(F.size("common") >= min_constant * F.size("words"))
              .select("leaf", "line", "n", levels.alias("words"), F.explode(F.array_distinct(F.map_values("common"))).alias("least")))
     constant = lambda w: w["level"] >= F.col("least")
     number = lambda test: F.size(F.filter("words", test))
@@ -66,49 +61,63 @@ def _templates(lines: DataFrame, min_documents: int, min_constant: float) -> Dat
                     .alias("template"), (min_documents * F.pow(F.lit(2.0), F.col("open") + 1)).alias("needed")))
 
 
+def _line_words(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``leaf, line, n, words`` of each line in ``found``, read from one document that has it."""
+    wanted = (found.groupBy(F.col("at.doc_id").alias("_id"), F.col("at.body").alias("_body"))
+              .agg(F.collect_list(F.struct("leaf", "line", "n", "at.line_no")).alias("wanted")))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("body"))
+    lines = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("body") == F.col("_body")))
+             .select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("w")))
+    return (lines.select("w.leaf", "w.line", "w.n", F.regexp_extract_all(F.col("all")[F.col("w.line_no")], F.lit(_WORDS), F.lit(0)).alias("words"))
+            .dropDuplicates(["leaf", "line"]))
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_constant: float = MIN_CONSTANT) -> DataFrame:
-    """``doc_id, line_no, template`` of each line to drop; variable fields read ``<*>``."""
-    lines = saved(docs.select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-                  .filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "body", "line_no", _leaf(F.col("line")).alias("leaf")),
+    """``doc_id, body, line_no, template`` of each line to drop; variable fields read ``<*>``.
+
+    ``body`` is the 64-bit hash of the text, which tells rows with the same id apart.
+    """
+    # Lines go by a hash of their words within their leaf.  Only one copy of each line's text is ever moved.
+    lines = (docs.select("doc_id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .select("doc_id", "body", "line_no", F.regexp_extract_all("line", F.lit(_WORDS), F.lit(0)).alias("words"))
+             .filter(F.size("words") > 0))
+    lines = saved(lines.select("doc_id", "body", "line_no", _leaf(F.col("words")).alias("leaf"), F.xxhash64("words").alias("line")),
                   "line-leaves")
     busy = (lines.select("leaf", "body").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") >= min_documents).select("leaf"))
-    wanted = (lines.join(saved(busy, "busy-leaves"), "leaf").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("line_no", "leaf", "body")).alias("found")))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", F.split("text", "\n").alias("all"),
-                                                                        F.explode("found").alias("f"))
-    found = saved(texts.select("doc_id", "f.line_no", "f.leaf", "f.body",
-                               F.array_join(F.regexp_extract_all(F.col("all")[F.col("f.line_no")], F.lit(_WORDS), F.lit(0)), " ")
-                               .alias("line")), "busy-lines")
-    # Equal lines are one from here on, however many documents have them.
-    held = saved(found.select("leaf", "line", "body").distinct(), "held-lines")
-    distinct = saved(held.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n")), "distinct-lines")
+    found = saved(lines.join(saved(busy, "busy-leaves"), "leaf"), "busy-lines")
+    held = saved(found.groupBy("leaf", "line", "body").agg(F.min(F.struct("doc_id", "body", "line_no")).alias("at")), "held-lines")
+    distinct = held.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("at"))
+    distinct = saved(_line_words(docs, distinct), "distinct-lines")
     several = held.groupBy("leaf", "body").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1").select("leaf", "body")
-    several = saved(held.join(several, ["leaf", "body"]), "lines-of-one-document")
-    words = distinct.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("place", "word"))
+    several = saved(held.select("leaf", "line", "body").join(several, ["leaf", "body"]), "lines-of-one-document")
+    words = distinct.select("leaf", "line", "n", F.posexplode("words").alias("place", "word"))
     counts = _documents(words, several, ["leaf", "place", "word"]).filter(F.col("n") >= min_documents)
     common = saved(counts.select("leaf", "place", "word", F.floor(F.log2(F.col("n") / min_documents)).cast("int").alias("level")),
                    "common-words")
-    places = (words.join(common, ["leaf", "place", "word"]).groupBy("leaf", "line", "n")
+    places = (words.join(common, ["leaf", "place", "word"]).groupBy("leaf", "line")
               .agg(F.map_from_entries(F.collect_list(F.struct("place", "level"))).alias("common")))
-    templates = saved(_templates(places, min_documents, min_constant), "line-templates")
+    templates = saved(_templates(distinct.join(places, ["leaf", "line"]), min_documents, min_constant), "line-templates")
     often = (_documents(templates, several, ["leaf", "template"]).withColumnRenamed("n", "documents")
              .filter(F.col("documents") >= min_documents))
     dropped = saved(templates.join(often, ["leaf", "template"]).filter(F.col("documents") >= F.col("needed"))
                     .groupBy("leaf", "line").agg(F.max(F.struct("documents", "template"))["template"].alias("template")),
                     "recurring-templates")
-    return found.join(dropped, ["leaf", "line"]).select("doc_id", "line_no", "template")
+    return found.join(dropped, ["leaf", "line"]).select("doc_id", "body", "line_no", "template")
 
 
 def drop_recurring_lines(docs: DataFrame, **options) -> DataFrame:
     """``doc_id, n_lines, n_removed, text``: every document without its recurring lines.
 
-    Empty lines stay.  A null text stays null and has no lines.  ``doc_id`` must be unique; other columns are ignored.
+    Empty lines stay.  A null text stays null and has no lines.  Each row is judged by its own text, also where ids repeat or are
+    missing; other columns are ignored.
     """
-    gone = recurring_lines(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("gone"))
+    gone = saved(recurring_lines(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("body").alias("_body"))
+                 .agg(F.collect_set("line_no").alias("gone")), "lines-to-drop")
     lines = F.split("text", "\n")
     keep = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
-    return (docs.select("doc_id", "text").join(gone, F.col("doc_id") == F.col("_id"), "left")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_body"))
+    return (docs.select("doc_id", "text").join(gone, same, "left")
             .select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
                     F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
                     F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(keep, "\n")).alias("text")))
