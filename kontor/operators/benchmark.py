@@ -48,3 +48,40 @@ def make_matching_benchmark(people: DataFrame, seed: int = 42) -> tuple[dict[str
         out[source] = exported.drop("master_id")
     truth = truth_parts[0].unionByName(truth_parts[1]).unionByName(truth_parts[2])
     return out, truth
+
+
+# Contracts per source, of each 6,100.
+CONTRACT_SHARES = {"source_a": 3000, "source_b": 2200, "source_c": 900}
+
+# Column, share and spelling of the missing values in each source's contracts.
+MISSING_CONTRACT_VALUES = {"source_a": ("status", 0.03, ""), "source_b": ("category", 0.04, None), "source_c": ("status", 0.04, "n/a")}
+CONTRACT_COLUMNS = ["contract_id", "customer_ref", "start_date", "category", "amount", "status"]
+
+
+def make_contract_benchmark(contracts: DataFrame, customers: dict[str, DataFrame], seed: int = 42) -> tuple[dict[str, DataFrame], DataFrame]:
+    """(dirty contract exports by source in their layouts, clean contracts with their source and customer).
+
+    ``contracts`` are clean ones in source B's layout, ``customers`` the customer exports by source.  Contracts are dealt to the
+    sources in a random order of fixed outcome, and each gets a customer of its source: most customers hold one, some none or two.
+    """
+    total, start = contracts.count(), 0
+    ranked = sampling.ranked(contracts, "deal", "contract_id", seed, "_rank")
+    ends = {"source_a": total * CONTRACT_SHARES["source_a"] // sum(CONTRACT_SHARES.values())}
+    ends["source_b"] = ends["source_a"] + total * CONTRACT_SHARES["source_b"] // sum(CONTRACT_SHARES.values())
+    ends["source_c"] = total
+    out, truth = {}, []
+    for source, end in ends.items():
+        ids = customers[source].select(F.col(exports.PERSON_LAYOUTS[source][0]).alias("customer_id"))
+        owners = sampling.resample_keys(ids, "customer_id", end - start, seed)
+        rows = (ranked.filter((F.col("_rank") >= start) & (F.col("_rank") < end)).withColumn("seq", F.col("_rank") - start)
+                .drop("customer_id", "_rank").join(owners, "seq").select(*contracts.columns))
+        truth.append(rows.withColumn("source", F.lit(source)))
+        exported = exports.export_contracts(rows, "source_b", source)
+        id_col, _, _, category_col, _, status_col = exported.columns
+        if source == "source_a":
+            exported = noise.inject_case_noise(exported, id_col, category_col, 0.10, seed)
+        column, share, spelling = MISSING_CONTRACT_VALUES[source]
+        column = category_col if column == "category" else status_col
+        out[source] = noise.inject_missing(exported, id_col, column, share, spelling, "missing", seed)
+        start = end
+    return out, truth[0].unionByName(truth[1]).unionByName(truth[2])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.catalog import read_table
+from kontor.functions.amounts import round_to_cents
 from kontor.operators import exports, noise, sampling
 from kontor.plans.common import duck_h, duck_iso, duck_u
 from kontor.session import work_dir
@@ -192,3 +193,25 @@ def make_matching_benchmark(spark: SparkSession, base_dir: str, out_dir: str | N
         df.write.mode("errorifexists").parquet(f"{out_dir}/customers_{source[-1]}")
     truth.write.mode("errorifexists").parquet(f"{out_dir}/match_truth")
     return spark.read.parquet(f"{out_dir}/match_truth")
+
+
+def make_contract_benchmark(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Contracts for the customers of the matching benchmark: one dirty export per source, beside its customer export.
+
+    Writes ``contracts_a`` / ``_b`` / ``_c`` in the sources' layouts and the clean ``contract_truth`` under ``out_dir``; returns
+    the exported contracts of all sources as text.
+    """
+    from kontor.operators import benchmark
+    out_dir = out_dir or work_dir(spark, "contract-benchmark")
+    make_matching_benchmark(spark, base_dir, out_dir)
+    customers = {source: spark.read.parquet(f"{out_dir}/customers_{source[-1]}") for source in benchmark.SOURCE_NOISE}
+    exported, truth = benchmark.make_contract_benchmark(read_table(spark, base_dir, "raw_contracts_b"), customers, SEED)
+    truth.write.mode("errorifexists").parquet(f"{out_dir}/contract_truth")
+    parts = []
+    for source, df in exported.items():
+        df.write.mode("errorifexists").parquet(f"{out_dir}/contracts_{source[-1]}")
+        part = spark.read.parquet(f"{out_dir}/contracts_{source[-1]}").toDF(*benchmark.CONTRACT_COLUMNS)
+        if source == "source_b":
+            part = part.withColumn("amount", round_to_cents(F.col("amount")).cast("string"))
+        parts.append(part.withColumn("source", F.lit(source)))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select("contract_id", "source", *benchmark.CONTRACT_COLUMNS[1:])

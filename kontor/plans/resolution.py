@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.catalog import RAW_CONTRACT_TABLES, RAW_CUSTOMER_TABLES, read_raw_contracts, read_raw_customers, read_table
-from kontor.operators import analytics, concepts, consolidation, evaluation, linking, match_errors, resolution
+from kontor.operators import analytics, concepts, consolidation, evaluation, linking, match_errors, release, resolution
 from kontor.operators.cleaning import match_keys
 from kontor.operators.components import connected_components
 from kontor.operators.staging import union_customers
@@ -123,6 +125,19 @@ def customer_360(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     return spark.read.parquet(out_dir)
 
 
+def release_contracts_for_analysis(spark: SparkSession, base_dir: str, out_dir: str | None = None, secret: str | None = None) -> DataFrame:
+    """The contracts of all sources by person, without names, ids and rare combinations of birth year and region, as a table.
+
+    The same ``secret`` gives a person the same key in every release.  Without one, a new secret is drawn and forgotten.
+    """
+    out_dir = out_dir or work_dir(spark, "released-contracts")
+    entities = stored_entities(spark, store_entities(spark, base_dir))
+    golden = consolidation.golden_records(customers(spark, base_dir), entities)
+    released = release.release_contracts(contracts(spark, base_dir), entities, golden, secret or secrets.token_hex(32))
+    released.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def evaluate_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairwise precision, recall and F1 of the clustered entities against the match labels."""
     truth = read_table(spark, base_dir, "match_links")
