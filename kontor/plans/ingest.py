@@ -12,13 +12,15 @@ from kontor.functions.amounts import is_amount_de
 from kontor.functions.dates import is_valid_dmy, is_valid_iso
 from kontor.functions.nulls import CSV_NULL_TOKENS
 from kontor.operators.history import state_history
+from kontor.operators.monitoring import daily_quality, with_alarms
 from kontor.operators.ranking import global_rank
 from kontor.plans.staging import publish_views
 from kontor.session import work_dir
 from kontor.sources import deliveries as dl
 from kontor.sources import loaders, pdf_tables
-from kontor.sources.delimited import split_fields, split_records, write_delimited
+from kontor.sources.delimited import write_delimited
 from kontor.sources.json_envelope import write_json_envelope
+from kontor.sources.partner_pages import stitch_page_tables
 from kontor.sources.raw_tables import replace_table
 
 
@@ -121,13 +123,11 @@ def validate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
         date_field = loaders.DATE_FIELDS[table]
         valid = _date_check(table)
         if fmt == "csv":
-            expected = F.array(*[F.lit(c) for c in loaders.RAW_COLUMNS[table]])
             records = explode_records(files, file_key)
             value = field_by_name(F.col("header"), F.col("fields"), date_field)
             bad = value.isNotNull() & ~value.isin(CSV_NULL_TOKENS) & ~valid(value)
             counts = records.groupBy(*file_key).agg(F.count(F.lit(1)).alias("_n"), F.count_if(bad).alias("_bad"))
-            header = split_fields(F.element_at(split_records(F.col("content")), 1))
-            checked = files.select(*file_key, F.coalesce(header == expected, F.lit(False)).alias("_ok"))
+            checked = files.select(*file_key, loaders.is_readable(table).alias("_ok"))
             joined = checked.join(counts, file_key, "left")
             parts.append(joined.select(
                 *file_key, F.when(F.col("_ok"), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
@@ -145,6 +145,29 @@ def validate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def monitor_delivery_quality(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bad values per delivered column and export day, with an alarm where their share jumps; all days and the alarms are written.
+
+    Days are counted anew from the current files, so a late file corrects its own day and the days after it.
+    """
+    out_dir = out_dir or work_dir(spark, "delivery-quality")
+    deliveries = read_table(spark, base_dir, "deliveries")
+    days = []
+    for table in loaders.DELIVERED_FEEDS:
+        files = loaders.feed_files(deliveries, table).filter(loaders.is_readable(table))
+        rows = loaders.parse_feed(files, table).withColumn("export_day", dl.key_export_date(F.col("object_key")))
+        days.append(daily_quality(rows, table, loaders.RAW_COLUMNS[table], loaders.DATE_FIELDS[table], _date_check(table)))
+    printed = read_table(spark, base_dir, "partner_pages").unionByName(read_pdf_tables(spark, base_dir))
+    for table, (prefix, labels) in loaders.PAGE_FEEDS.items():
+        rows = stitch_page_tables(printed, prefix, labels, drop_repeated_headers=True)
+        rows = rows.withColumn("export_day", dl.key_export_date(F.col("source_file")))
+        days.append(daily_quality(rows, table, loaders.RAW_COLUMNS[table][:-1], loaders.PAGE_DATE_FIELDS[table], _date_check(table)))
+    with_alarms(reduce(DataFrame.unionByName, days)).write.mode("errorifexists").parquet(f"{out_dir}/days")
+    result = spark.read.parquet(f"{out_dir}/days")
+    result.filter("alarm").write.mode("errorifexists").parquet(f"{out_dir}/alarms")
+    return result
+
+
 QUARANTINE_COLUMNS = ["object_key", "record_no", "reason", "record"]
 
 

@@ -70,48 +70,58 @@ def list_landed_files(deliveries: DataFrame, prefix: str) -> DataFrame:
     return ranked.select("object_key", (F.col("_rank") + 1).cast("int").alias("position"))
 
 
-def changed_versions(deliveries: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The deliveries whose content differs from the one before, without their content.
+def changed_versions(versions: DataFrame) -> DataFrame:
+    """The rows of ``versions`` (``object_key, landed_at, sha256, n_bytes``) whose content differs from the one before.
 
-    ``stored`` holds the latest version landed per key; only later deliveries count then, and the first of them is
-    compared with it.  So content that returns to an earlier state is a version of its own.
+    Content that returns to an earlier state is a version of its own.
     """
-    hashed = deliveries.select(
-        "object_key", "delivered_at", F.sha2(F.col("content"), 256).alias("sha256"),
-        F.octet_length("content").cast("bigint").alias("n_bytes")).distinct()
-    if stored is None:
-        hashed = hashed.withColumn("_known", F.lit(None).cast("string"))
-    else:
-        latest = stored.select("object_key", F.col("landed_at").alias("_at"), F.col("sha256").alias("_known"))
-        hashed = (hashed.join(latest, "object_key", "left")
-                  .filter(F.col("_at").isNull() | (F.col("delivered_at") > F.col("_at"))).drop("_at"))
-    before = F.lag("sha256").over(Window.partitionBy("object_key").orderBy("delivered_at"))
-    changed = hashed.withColumn("_before", F.coalesce(before, "_known"))
-    return changed.filter(~F.col("sha256").eqNullSafe(F.col("_before"))).select(
-        "object_key",
-        key_source(F.col("object_key")).alias("source"),
-        key_file_name(F.col("object_key")).alias("file_name"),
-        F.col("delivered_at").alias("landed_at"), "sha256", "n_bytes")
+    before = F.lag("sha256").over(Window.partitionBy("object_key").orderBy("landed_at"))
+    changed = versions.withColumn("_before", before).filter(~F.col("sha256").eqNullSafe(F.col("_before")))
+    return changed.select("object_key", key_source(F.col("object_key")).alias("source"),
+                          key_file_name(F.col("object_key")).alias("file_name"), "landed_at", "sha256", "n_bytes")
 
 
+VERSION_COLUMNS = ["object_key", "landed_at", "sha256", "n_bytes"]
 LANDING_COLUMNS = ["object_key", "source", "file_name", "landed_at", "sha256", "n_bytes", "content"]
 
 
 def land_raw_files(spark: SparkSession, deliveries: DataFrame, landing_dir: str) -> DataFrame:
     """Store every delivered file unchanged under ``landing_dir``, appending only changed content.
 
-    The store is a Parquet table partitioned by source; each row keeps one version of one file.  All versions since
-    the last run are stored; an unchanged repeat is not, so rerunning over the same deliveries appends nothing.
+    The store is a Parquet table partitioned by source; each row keeps one version of one file.  Beside it lies a log of all
+    deliveries without their contents, so files may arrive in any order: a late one takes its place between the versions
+    before and after it.  Rerunning over the same deliveries appends nothing.
     Returns the current version per key as read back from the store.
     """
-    stored = None if _read_landing(spark, landing_dir) is None else latest_landed(spark, landing_dir)
-    contents = deliveries.select("object_key", F.col("delivered_at").alias("landed_at"), "content")
-    candidates = (changed_versions(deliveries, stored).join(contents, ["object_key", "landed_at"])
-                  .dropDuplicates(["object_key", "landed_at"]))
-    candidates.select(*LANDING_COLUMNS).write.mode("append").partitionBy("source").parquet(landing_dir)
+    log_dir = f"{landing_dir}/_deliveries"
+    stored, log = _read_landing(spark, landing_dir), _read_landing(spark, log_dir)
+    run = deliveries.select("object_key", F.col("delivered_at").alias("landed_at"), F.sha2("content", 256).alias("sha256"),
+                            F.octet_length("content").cast("bigint").alias("n_bytes"), "content")
+    delivered = run.select(*VERSION_COLUMNS)
+    versions = delivered
+    for known in (stored, log):
+        if known is not None:
+            versions = versions.unionByName(known.select(*VERSION_COLUMNS))
+    missing = changed_versions(versions.distinct())
+    at = ["object_key", "landed_at"]
+    if stored is not None:
+        missing = missing.join(stored.select(*at), at, "left_anti")
+        # A late file can turn a repeat that was not stored into a version of its own; its content is in the store.
+        returned = missing.join(delivered.select(*at), at, "left_anti")
+        if not returned.isEmpty():
+            content = stored.select("object_key", "sha256", "content")
+            _append(returned.join(content, ["object_key", "sha256"]), landing_dir)
+    _append(missing.join(run.select(*at, "content"), at), landing_dir)
+    unlogged = delivered.distinct() if log is None else delivered.distinct().join(log.select(*at), at, "left_anti")
+    unlogged.write.mode("append").parquet(log_dir)
     return latest_landed(spark, landing_dir)
 
 
+def _append(versions: DataFrame, landing_dir: str) -> None:
+    rows = versions.dropDuplicates(["object_key", "landed_at"]).select(*LANDING_COLUMNS)
+    rows.write.mode("append").partitionBy("source").parquet(landing_dir)
+
+
 def _read_landing(spark: SparkSession, landing_dir: str) -> DataFrame | None:
     try:
         return spark.read.parquet(landing_dir)
@@ -123,7 +133,7 @@ def _read_landing(spark: SparkSession, landing_dir: str) -> DataFrame | None:
 
 def latest_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Readers' view of the landing store: the latest landed version per object key."""
-    store = spark.read.parquet(landing_dir)
+    store = changed_versions(spark.read.parquet(landing_dir).select(*VERSION_COLUMNS))
     return (store.groupBy("object_key")
             .agg(F.max_by(F.struct("source", "file_name", "landed_at", "sha256", "n_bytes"), "landed_at").alias("v"))
             .select("object_key", "v.source", "v.file_name", "v.landed_at", "v.sha256", "v.n_bytes"))

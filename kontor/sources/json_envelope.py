@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,23 +35,30 @@ def read_json_envelope(files: DataFrame, key: str, schema: StructType | str,
         *keep, "record_no", "record", "r.*")
 
 
-def write_json_envelope(df: DataFrame, path: str, key: str, max_records: int = 10_000,
-                        order_by: list[str] | None = None) -> None:
+def _envelopes(key: str, max_records: int):
+    """Join the records of a partition into envelopes of at most ``max_records``."""
+    import pandas as pd
+
+    head = "{" + json.dumps(key) + ":["
+
+    def build(batches):
+        held = []
+        for batch in batches:
+            held += batch["record"].tolist()
+            while len(held) >= max_records:
+                yield pd.DataFrame({"value": [head + ",".join(held[:max_records]) + "]}"]})
+                held = held[max_records:]
+        if held:
+            yield pd.DataFrame({"value": [head + ",".join(held) + "]}"]})
+
+    return build
+
+
+def write_json_envelope(df: DataFrame, path: str, key: str, max_records: int = 10_000) -> None:
     """Write files that each hold ``{key: [records]}`` with explicit nulls, at most ``max_records`` each.
 
-    Rows are cut into chunks by a dense position, and each chunk becomes one text file line; a chunk never
-    exceeds ``max_records`` so one envelope always fits in a task.
+    Every partition writes its own files, so no row is moved.  An empty table gives no file.
     """
-    from kontor.operators.ranking import global_rank
-
-    cols = df.columns
-    order = [F.col(c) for c in (order_by or cols)]
-    ranked = global_rank(df.withColumn("_h", F.xxhash64(*cols)), [F.col("_h")] + order, rank_col="_rank")
-    chunked = ranked.withColumn("_chunk", (F.col("_rank") / F.lit(max_records)).cast("bigint"))
-    record = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
-    envelopes = (chunked.groupBy("_chunk")
-                 .agg(F.sort_array(F.collect_list(F.struct(F.col("_rank"), record.alias("j")))).alias("_items"))
-                 .select("_chunk", F.concat(F.lit('{"' + key + '":['),
-                                            F.array_join(F.transform("_items", lambda x: x["j"]), ","),
-                                            F.lit("]}")).alias("value")))
-    envelopes.repartition("_chunk").select("value", "_chunk").write.mode("errorifexists").partitionBy("_chunk").text(path)
+    record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+    envelopes = df.select(record.alias("record")).mapInPandas(_envelopes(key, max_records), "value string")
+    envelopes.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.sources.deliveries import current_versions, require_files
-from kontor.sources.delimited import read_delimited
+from kontor.sources.delimited import read_delimited, split_fields, split_records
 from kontor.sources.json_envelope import read_json_envelope
 from kontor.sources.partner_pages import (CONTRACT_FILE_PREFIX, CONTRACT_LABELS, CUSTOMER_FILE_PREFIX,
                                           CUSTOMER_LABELS, stitch_page_tables)
@@ -42,6 +42,7 @@ JSON_SCHEMAS = {
 # The date field of each delivered feed, checked when validating and quarantining.
 DATE_FIELDS = {"raw_customers_a": "geburtsdatum", "raw_contracts_a": "beginn",
                "raw_customers_b": "date_of_birth", "raw_contracts_b": "start_date"}
+PAGE_DATE_FIELDS = {"raw_customers_c": "geb_dat", "raw_contracts_c": "beginn"}
 
 
 def feed_files(deliveries: DataFrame, table: str) -> DataFrame:
@@ -49,6 +50,15 @@ def feed_files(deliveries: DataFrame, table: str) -> DataFrame:
     return current_versions(deliveries, prefix, name_prefix)
 
 
+def is_readable(table: str) -> Column:
+    """Whether a file's ``content`` has the structure of the feed: the exact header, or the array under its key."""
+    _, _, fmt, key = DELIVERED_FEEDS[table]
+    if fmt == "json":
+        return F.from_json("content", f"`{key}` ARRAY<STRING>")[key].isNotNull()
+    header = split_fields(F.element_at(split_records(F.col("content")), 1))
+    return F.coalesce(header == F.array(*[F.lit(c) for c in RAW_COLUMNS[table]]), F.lit(False))
+
+
 def parse_feed(files: DataFrame, table: str, keep: list[str] | None = None) -> DataFrame:
     """Rows of a delivered feed with ``keep`` columns, ``record_no`` and ``line``/``record`` plus the raw columns."""
     _, _, fmt, key = DELIVERED_FEEDS[table]

@@ -154,3 +154,38 @@ def test_validate_deliveries_brute_force(spark, odd):
     got = {(r.object_key, r.delivered_at): (r.status, r.n_records, r.n_bad_dates)
            for r in ingest.validate_deliveries(spark, odd).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("order", [[1, 2, 3, 4], [3, 1, 2, 4], [4, 3, 2, 1], [1, 3, 4, 2]])
+def test_late_files_take_their_place(spark, order):
+    from datetime import datetime
+
+    from kontor.session import work_dir
+    landing, key = work_dir(spark, "late"), "source_a/m1/kunden_export_20260105.csv"
+    contents = {1: "A", 2: "B", 3: "A", 4: "A"}
+    for day in order:
+        run = spark.createDataFrame([(key, datetime(2026, 1, day), contents[day])], "object_key string, delivered_at timestamp, content string")
+        current = dl.land_raw_files(spark, run, landing).collect()
+    assert [(r["object_key"], r["landed_at"]) for r in current] == [(key, datetime(2026, 1, 3))]
+    versions = dl.changed_versions(spark.read.parquet(landing).select(*dl.VERSION_COLUMNS))
+    assert sorted(r["landed_at"].day for r in versions.collect()) == [1, 2, 3]
+    assert dl.landed_contents(spark, landing).first()["content"] == "A"
+
+
+def test_json_envelopes_are_bounded(spark, tmp_path):
+    import json
+
+    from kontor.sources.json_envelope import write_json_envelope
+    rows = [(i, None if i % 3 else f'"{i}"\n') for i in range(25)]
+    write_json_envelope(spark.createDataFrame(rows, "n int, text string").coalesce(2), str(tmp_path / "out"), "rows", 7)
+    files = [json.loads(f.read_text()) for f in (tmp_path / "out").glob("part-*")]
+    assert all(list(f) == ["rows"] and 0 < len(f["rows"]) <= 7 for f in files)
+    assert sorted(((r["n"], r["text"]) for f in files for r in f["rows"]), key=repr) == sorted(rows, key=repr)
+
+
+def test_column_overlap_is_exact_for_few_tokens(spark):
+    from kontor.operators.schema_match import match_schemas
+    left = spark.createDataFrame([("Anna Berg",), ("Otto Tal",), ("Anna Tal",)], "name string")
+    right = spark.createDataFrame([("anna", "Ulm"), ("ida", "Ulm")], "first string, city string")
+    got = {r["right_column"]: r["token_jaccard"] for r in match_schemas({"l": left, "r": right}, [("l", "r")]).collect()}
+    assert got == {"first": 1 / 5, "city": 0.0}
