@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.catalog import RAW_CONTRACT_TABLES, RAW_CUSTOMER_TABLES, read_raw_contracts, read_raw_customers, read_table
-from kontor.operators import analytics, concepts, consolidation, evaluation, linking, match_errors, release, resolution
+from kontor.operators import analytics, concept_staging, concepts, consolidation, evaluation, linking, match_errors, release, resolution
 from kontor.operators.cleaning import match_keys
 from kontor.operators.components import connected_components
+from kontor.operators.profiling import profile_table
 from kontor.operators.staging import union_customers
-from kontor.plans.common import contracts, customers, keys, keys_with_email
+from kontor.plans.common import contracts, customers, keys, keys_with_email, raw_tables
 from kontor.plans.ingest import delivered_customers
 from kontor.session import work_dir
 
@@ -221,7 +222,6 @@ def _schema_pairs() -> list[tuple[str, str]]:
 def match_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranked column pairs between every two sources' customer tables and contract tables."""
     from kontor.operators import schema_match
-    from kontor.plans.common import raw_tables
     return schema_match.match_schemas(raw_tables(spark, base_dir), _schema_pairs())
 
 
@@ -232,6 +232,17 @@ def schema_concepts(spark: SparkSession, base_dir: str) -> DataFrame:
     return concepts.schema_concepts(kinds, read_table(spark, base_dir, "column_mappings"))
 
 
+def stage_by_predicted_concepts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All rows of the six raw tables in one schema, mapped only by what ``schema_concepts`` predicts."""
+    tables = raw_tables(spark, base_dir)
+    # One row per column of the tables, however many rows they have.
+    predicted = {(r["table_name"], r["column_name"]): r["concepts"] for r in schema_concepts(spark, base_dir).collect()}
+    amounts = {t: [c for c in df.columns if "contract_amount" in predicted.get((t, c), [])] for t, df in tables.items()}
+    types = [profile_table(tables[t].select(*columns), t, approx=True) for t, columns in amounts.items() if columns]
+    numbers = {(r["table_name"], r["column_name"]) for df in types for r in df.filter("detected_type = 'number'").collect()}
+    return concept_staging.stage_by_concepts(tables, predicted, numbers)
+
+
 def evaluate_schema_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Precision, recall and F1 of the predicted column concepts against the mapping labels."""
     truth = read_table(spark, base_dir, "column_mappings")
