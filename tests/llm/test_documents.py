@@ -324,3 +324,14 @@ def test_long_and_repeated_documents_train_the_toxicity_model(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)] + [(0, 1)] * 200, "doc_id long, toxic int")
     assert {r["doc_id"] for r in toxicity.drop_toxic(docs, labels).collect()} == {i for i in range(90) if i % 3}
+
+
+def test_recurring_lines_of_repeated_and_missing_ids(spark):
+    words = "amber birch cedar delta ember fjord grove haven inlet jetty knoll ledge".split()
+    own = [f"{w} stands alone here" for w in words]
+    rows = [(None if i < 3 else 7, f"Shared notice of the made up archive\n{text}") for i, text in enumerate(own)]
+    rows += [rows[0], rows[5], rows[5], (7, None), (None, ""), (8, own[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r["doc_id"], r["n_removed"], r["text"]) for r in line_templates.drop_recurring_lines(docs).collect()]
+    want = [(i, int("\n" in (text or "")), text and text.split("\n")[-1]) for i, text in rows]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
