@@ -1,43 +1,5 @@
-"""Intermediate results as Parquet tables in the session's shared checkpoint folder."""
+"""Steps of corpus jobs are stored like those of all other jobs."""
 
-from __future__ import annotations
+from kontor.storage import saved, step_settings
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
-
-from kontor.session import work_dir
-
-# Settings of the steps of a job.  Shuffle files go when their query ends; otherwise they stay until the driver's memory happens
-# to be cleaned, and pile up.  Texts go to Python in batches of a bounded size, as 10,000 long ones would fill the memory.
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
-
-
-@contextmanager
-def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Queries that are made and run in this block use little disk and memory."""
-    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
-    for key, value in _STEP_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back.
-
-    Later steps then read fixed rows instead of computing them again, and a lost executor costs only the step that
-    runs.  The folder lies under ``spark.checkpoint.dir``, and is left for that folder's usual cleaning, as the
-    returned frame still reads it.
-    """
-    path = work_dir(df.sparkSession, name)
-    with step_settings(df.sparkSession):
-        df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["saved", "step_settings"]

@@ -6,7 +6,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from kontor.catalog import read_table
-from kontor.operators import consolidation, evaluation, resolution
+from kontor.operators import consolidation, evaluation, near_duplicates, resolution
 from kontor.operators.components import connected_components
 from kontor.operators.pairs import block_pairs
 from kontor.plans import resolution as plans
@@ -133,3 +133,20 @@ def test_matching_quality(spark, sf):
     links = read_table(spark, sf, "match_links")
     r = evaluation.evaluate_matches(plans.resolve_customers(spark, sf), links).collect()[0]
     assert r.precision >= 0.95 and r.recall >= 0.90
+
+
+def test_only_hashes_are_grouped_by_signature(spark, monkeypatch):
+    """Signatures outnumber texts by far, so neither texts nor other signatures may travel with them."""
+    grouped = []
+
+    def watched(records, key_cols, id_cols, **kwargs):
+        grouped.append({f.name: f.dataType.typeName() for f in records.schema.fields if f.name in [*key_cols, *id_cols, *kwargs.get("carry", [])]})
+        return block_pairs(records, key_cols, id_cols, **kwargs)
+
+    monkeypatch.setattr(near_duplicates, "block_pairs", watched)
+    names = ["anna katharina holzstedt", "anna katharina holzstedt", "anna katharina holzstedtt", "ole weinner", "xy"]  # made up
+    records = spark.createDataFrame(list(enumerate(names)), "id int, name string")
+    found = {(r["l_id"], r["r_id"]): r["jaccard"] for r in near_duplicates.near_duplicate_pairs(records, ["id"], "name").collect()}
+    assert found == {(0, 1): 1.0, (0, 2): 21 / 22, (1, 2): 21 / 22}
+    by_signature = [columns for columns in grouped if "_sig" in columns]
+    assert by_signature and all(set(c.values()) == {"long"} for c in by_signature)
