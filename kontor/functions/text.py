@@ -50,12 +50,17 @@ def to_mojibake(col: Column) -> Column:
     return F.decode(F.encode(col, "UTF-8"), "ISO-8859-1")
 
 
+def is_ascii(col: Column) -> Column:
+    """Most values are, and need none of the work on other letters."""
+    return F.octet_length(col) == F.char_length(col)
+
+
 def repair_mojibake(col: Column) -> Column:
     """Undo ``to_mojibake``; values that are not such damage stay unchanged."""
     latin1 = col.rlike(LATIN1_ONLY)
     raw = F.when(latin1, F.encode(col, "ISO-8859-1").cast("string"))
     fixed = F.when(latin1 & F.is_valid_utf8(raw), raw)
-    return F.when(fixed.isNotNull() & (fixed != col), fixed).otherwise(col)
+    return F.when(is_ascii(col), col).when(fixed.isNotNull() & (fixed != col), fixed).otherwise(col)
 
 
 def fold_text(col: Column) -> Column:
@@ -64,12 +69,13 @@ def fold_text(col: Column) -> Column:
     ``repair_mojibake`` first, then lower case, ä ö ü ß -> ae oe ue ss, other diacritics -> base letter,
     '-' -> ' ', white-space runs -> one space, trimmed.  NULL stays NULL; '' stays ''.
     """
+    plain = F.replace(F.lower(col), F.lit("-"), F.lit(" "))
     out = F.lower(repair_mojibake(col))
     for letter, spelled in GERMAN_FOLDS:
         out = F.replace(out, F.lit(letter), F.lit(spelled))
     out = F.regexp_replace(F.regexp_replace(out, SPLIT_UMLAUT, "$1e"), COMBINING_MARKS, "")
     out = F.translate(out, DIACRITIC_FROM + "-", DIACRITIC_TO + " ")
-    return F.trim(F.regexp_replace(out, WHITE_SPACE + "+", " "))
+    return F.trim(F.regexp_replace(F.when(is_ascii(col), plain).otherwise(out), WHITE_SPACE + "+", " "))
 
 
 def street_key(col: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.space import strip_space
@@ -24,33 +24,29 @@ def golden_records(customers: DataFrame, entities: DataFrame) -> DataFrame:
     """One record per entity: each field's most frequent non-NULL member value.
 
     Ties go to the value seen in the highest-priority source, then to the smallest value.  Members are
-    counted by rows.  Values are unpivoted and counted per (entity, field, value) -- a partial aggregate,
-    so an entity with very many members is combined map-side -- and the winner is a ``min`` over
-    ``(-count, priority, value)``.
+    counted by rows.  They are brought together by entity once.  Most entities have a single row, which is
+    taken as it is; the values of the others are unpivoted and counted per (entity, field, value), and the
+    winner is a ``min`` over ``(missing, -count, priority, value)``.
     """
-    members = customers.join(entities.select("source", "customer_id", "entity_id"), ["source", "customer_id"])
-    cleaned = []
-    for f in GOLDEN_FIELDS:
-        if f == "date_of_birth":
-            v = F.col(f).cast("string")
-        else:
-            v = strip_space(repair_mojibake(F.col(f)))
-        cleaned.append(F.struct(F.lit(f).alias("field"), F.nullif(v, F.lit("")).alias("value")))
-    cells = members.select("entity_id", _priority(F.col("source")).alias("prio"),
-                           F.explode(F.array(*cleaned)).alias("c")).select("entity_id", "prio", "c.field", "c.value")
-    counted = (cells.filter(F.col("value").isNotNull())
-               .groupBy("entity_id", "field", "value")
-               .agg(F.count(F.lit(1)).alias("n"), F.min("prio").alias("prio")))
-    best = (counted.groupBy("entity_id", "field")
-            .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "prio", "value")).alias("b"))
-            .select("entity_id", "field", F.col("b.value").alias("value")))
-    picked = best.groupBy("entity_id").agg(
-        *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in GOLDEN_FIELDS])
-    stats = members.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n_records"),
-                                             F.sort_array(F.collect_set("source")).alias("sources"))
-    out = stats.join(picked, "entity_id", "left")
-    return out.select("entity_id", "first_name", "last_name", F.col("date_of_birth").cast("date"), "street",
-                      "postal_code", "city", "email", F.col("n_records").cast("bigint"), "sources")
+    cleaned = {f: F.nullif(F.col(f).cast("string") if f == "date_of_birth" else strip_space(repair_mojibake(F.col(f))), F.lit(""))
+               for f in GOLDEN_FIELDS}
+    entity = Window.partitionBy("entity_id")
+    members = (customers.join(entities.select("source", "customer_id", "entity_id"), ["source", "customer_id"])
+               .select("entity_id", "source", *[v.alias(f) for f, v in cleaned.items()])
+               .withColumn("n_records", F.count(F.lit(1)).over(entity))
+               .withColumn("sources", F.sort_array(F.collect_set("source").over(entity))))
+    whole = ["entity_id", "n_records", "sources"]
+    alone = members.filter(F.col("n_records") == 1).select(*whole, *GOLDEN_FIELDS)
+
+    cells = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in GOLDEN_FIELDS]))
+    counted = (members.filter(F.col("n_records") > 1).select(*whole, _priority(F.col("source")).alias("prio"), cells.alias("c"))
+               .groupBy(*whole, "c.field", "c.value").agg(F.count(F.lit(1)).alias("n"), F.min("prio").alias("prio")))
+    best = F.min(F.struct(F.col("value").isNull().alias("missing"), (-F.col("n")).alias("neg_n"), "prio", "value"))
+    picked = (counted.groupBy(*whole, "field").agg(best.alias("b")).groupBy(*whole)
+              .agg(*[F.max(F.when(F.col("field") == f, F.col("b.value"))).alias(f) for f in GOLDEN_FIELDS]))
+    return alone.unionByName(picked).select(
+        "entity_id", "first_name", "last_name", F.col("date_of_birth").cast("date"), "street",
+        "postal_code", "city", "email", F.col("n_records").cast("bigint"), "sources")
 
 
 def contracts_by_entity(contracts: DataFrame, entities: DataFrame) -> DataFrame:

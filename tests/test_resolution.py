@@ -10,7 +10,7 @@ from kontor.operators import consolidation, evaluation, near_duplicates, resolut
 from kontor.operators.components import connected_components
 from kontor.operators.pairs import block_pairs
 from kontor.plans import resolution as plans
-from kontor.plans.common import keys
+from kontor.plans.common import keys, keys_with_email
 
 D1, D2 = dt.date(1980, 1, 1), dt.date(1990, 5, 5)
 # Made-up key rows for the test: a hot block, NULL keys, empty names and a repeated identifier.
@@ -150,3 +150,30 @@ def test_only_hashes_are_grouped_by_signature(spark, monkeypatch):
     assert found == {(0, 1): 1.0, (0, 2): 21 / 22, (1, 2): 21 / 22}
     by_signature = [columns for columns in grouped if "_sig" in columns]
     assert by_signature and all(set(c.values()) == {"long"} for c in by_signature)
+
+
+def test_keys_are_worked_out_once_for_entities(spark, sf, monkeypatch):
+    made = []
+    monkeypatch.setattr(plans, "keys_with_email", lambda *args: made.append(args) or keys_with_email(*args))
+    monkeypatch.setattr(plans, "customers", None)  # the records are those with keys
+    features = resolution.pair_features
+    read = []
+    monkeypatch.setattr(resolution, "pair_features", lambda pairs, k: read.extend(k.inputFiles()) or features(pairs, k))
+    assert plans.cluster_entities(spark, sf).count() == keys(spark, sf).select("source", "customer_id").distinct().count()
+    assert len(made) == 1 and all("match-keys" in path for path in read)
+
+
+def test_consolidated_record_of_single_and_empty_members(spark):
+    """Made-up members: one alone, two that disagree, and two without any value."""
+    columns = "source string, customer_id string, first_name string, last_name string, date_of_birth date, street string, postal_code string, city string, email string"
+    rows = [("source_b", "1", " Ole ", "", D1, None, "04109", "KÃ¶ln", None), ("source_b", "2", "Ida", "B", None, None, None, None, None),
+            ("source_a", "3", "Ada", "B", None, None, None, "", None), ("source_c", "4", *[None] * 7), ("source_c", "5", *[None] * 7)]
+    entities = spark.createDataFrame([("source_b", "1", "x"), ("source_b", "2", "y"), ("source_a", "3", "y"), ("source_c", "4", "z"),
+                                      ("source_c", "5", "z")], "source string, customer_id string, entity_id string")
+    golden = consolidation.golden_records(spark.createDataFrame(rows, columns), entities)
+    assert sorted(map(tuple, golden.collect())) == [
+        ("x", "Ole", None, D1, None, "04109", "Köln", None, 1, ["source_b"]),
+        ("y", "Ada", "B", None, None, None, None, None, 2, ["source_a", "source_b"]),
+        ("z", *[None] * 7, 2, ["source_c"])]
+    plan = golden._jdf.queryExecution().toString().split("== Initial Plan ==")[0].split("== Final Plan ==")[1]
+    assert plan.count("Exchange hashpartitioning(entity_id") <= 2  # members move once by entity, read for single and other ones
