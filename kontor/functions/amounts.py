@@ -19,7 +19,7 @@ def is_amount_de(col: Column) -> Column:
 def parse_amount_de(col: Column) -> Column:
     """Well-formed German amount -> decimal; anything else (and NULL) -> NULL."""
     text = strip_space(col)
-    number = F.translate(F.regexp_replace(text, " EUR$", ""), ",.", ".")
+    number = F.replace(F.replace(F.replace(text, F.lit(" EUR"), F.lit("")), F.lit("."), F.lit("")), F.lit(","), F.lit("."))
     return F.when(text.rlike(AMOUNT_DE_PATTERN), number.try_cast(AMOUNT_TYPE))
 
 

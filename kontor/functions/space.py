@@ -9,5 +9,10 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
+ASCII_SPACES = " \t\n\v\f\r"
+ALL_SPACES = ASCII_SPACES + "\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
 def strip_space(col: Column) -> Column:
-    return F.regexp_replace(col, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
+    """Looks at the ends of the value only, which a pattern would search from start to end."""
+    return F.btrim(col.cast("string"), F.lit(ALL_SPACES))

@@ -8,11 +8,12 @@ bytes form valid UTF-8 that differs from the value; clean text such as ``Jäger`
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kontor.functions.space import WHITE_SPACE
+from kontor.functions.space import ASCII_SPACES, WHITE_SPACE
 
 LATIN1_ONLY = r"(?s)^[\x{00}-\x{FF}]*\z"
 
@@ -70,12 +71,15 @@ def fold_text(col: Column) -> Column:
     '-' -> ' ', white-space runs -> one space, trimmed.  NULL stays NULL; '' stays ''.
     """
     plain = F.replace(F.lower(col), F.lit("-"), F.lit(" "))
+    # Most values have single spaces at most, so that no run needs a search.
+    runs = reduce(Column.__or__, [F.contains(plain, F.lit(s)) for s in ["  ", *ASCII_SPACES[1:]]])
     out = F.lower(repair_mojibake(col))
     for letter, spelled in GERMAN_FOLDS:
         out = F.replace(out, F.lit(letter), F.lit(spelled))
     out = F.regexp_replace(F.regexp_replace(out, SPLIT_UMLAUT, "$1e"), COMBINING_MARKS, "")
     out = F.translate(out, DIACRITIC_FROM + "-", DIACRITIC_TO + " ")
-    return F.trim(F.regexp_replace(F.when(is_ascii(col), plain).otherwise(out), WHITE_SPACE + "+", " "))
+    return F.trim(F.when(is_ascii(col) & ~runs, plain)
+                  .otherwise(F.regexp_replace(F.when(is_ascii(col), plain).otherwise(out), WHITE_SPACE + "+", " ")))
 
 
 def street_key(col: Column) -> Column:
