@@ -42,9 +42,9 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, component)`` for every node; component is the smallest node of its component.
+    """The distinct ``nodes`` with their ``component``, the smallest node of it.
 
-    ``nodes``: column ``node``; ``edges``: columns ``u``, ``v`` (direction and repeats do not matter).
+    ``nodes``: column ``node`` and any others; ``edges``: columns ``u``, ``v`` (direction and repeats do not matter).
     """
     current = (edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                .filter(F.col("u") != F.col("v")).distinct())
@@ -56,5 +56,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         current = _small_star(_large_star(current)).checkpoint()
         rounds += 1
     labels = current.groupBy("u").agg(F.min("v").alias("component"))
-    return (nodes.select("node").distinct().join(labels.withColumnRenamed("u", "node"), "node", "left")
-            .select("node", F.least(F.coalesce("component", F.col("node")), F.col("node")).alias("component")))
+    # Distinct after the join, as rows of one node are then together already.
+    return (nodes.join(labels.withColumnRenamed("u", "node"), "node", "left")
+            .select(*nodes.columns, F.least(F.coalesce("component", F.col("node")), F.col("node")).alias("component")).distinct())

@@ -23,7 +23,7 @@ MAX_EDITS = 2
 
 def entity_table(keys: DataFrame, entities: DataFrame) -> DataFrame:
     """The rows of ``ENTITY_COLUMNS`` to store; a record with several spellings has several rows."""
-    return keys.select(*MATCH_KEY_COLUMNS).distinct().join(entities, ID_COLS).select(*ENTITY_COLUMNS)
+    return keys.select(*MATCH_KEY_COLUMNS).repartition(*ID_COLS).distinct().join(entities, ID_COLS).select(*ENTITY_COLUMNS)
 
 
 def link_records(new: DataFrame, known: DataFrame) -> DataFrame:

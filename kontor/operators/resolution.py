@@ -6,7 +6,7 @@ Records are identified by ``(source, customer_id)``; the comparison keys come fr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.operators.pairs import DEFAULT_MAX_BLOCK, block_pairs
@@ -22,11 +22,30 @@ def _pairs_with_flag(records: DataFrame, key_cols: list[str], flag: str, max_blo
                     F.lit(flag == "by_postal").alias("by_postal"), F.lit(flag == "by_name").alias("by_name"))
 
 
-def block_candidates(keys: DataFrame, max_block: int = DEFAULT_MAX_BLOCK) -> DataFrame:
+def _agreeing_candidates(keys: DataFrame, agree: list[str], max_block: int) -> DataFrame:
+    compared = F.max(F.struct(*[c for c in keys.columns if c not in ID_COLS])).over(Window.partitionBy(*ID_COLS))
+    name = F.when((F.col("first_key") != "") & (F.col("last_key") != ""), F.struct("first_key", F.substring("last_key", 1, 1)))
+    rows = (keys.withColumn("_compared", compared).filter(F.col("date_of_birth").isNotNull())
+            .select(*ID_COLS, "date_of_birth", *[F.col(f"_compared.{c}").alias(f"_{c}") for c in agree], "postal_code", name.alias("name"))
+            .distinct())
+    pairs = block_pairs(rows, ["date_of_birth", *[f"_{c}" for c in agree]], ID_COLS, carry=["postal_code", "name"], max_block=max_block)
+    same = {flag: F.coalesce(F.col(f"l_{c}") == F.col(f"r_{c}"), F.lit(False)).alias(flag)
+            for flag, c in (("by_postal", "postal_code"), ("by_name", "name"))}
+    return pairs.select(F.col("l_source").alias("left_source"), F.col("l_customer_id").alias("left_id"),
+                        F.col("r_source").alias("right_source"), F.col("r_customer_id").alias("right_id"),
+                        *same.values()).filter("by_postal OR by_name")
+
+
+def block_candidates(keys: DataFrame, max_block: int = DEFAULT_MAX_BLOCK, agree: list[str] | None = None) -> DataFrame:
     """Candidate pairs sharing a birth date plus a postal code, or a first name and last-name initial.
 
-    Every qualifying pair appears once with both rule flags; large blocks are tiled, never capped.
+    Every qualifying pair appears once with both rule flags; large blocks are tiled, never capped.  ``agree`` names keys that
+    a later decision needs to be equal, as ``pair_features`` compares them: then only such pairs are brought together.  Pairs
+    that share birth date and name alone grow with the square of the population.
     """
+    if agree:
+        return (_agreeing_candidates(keys, agree, max_block).groupBy(*PAIR_KEY)
+                .agg(F.bool_or("by_postal").alias("by_postal"), F.bool_or("by_name").alias("by_name")))
     base = keys.filter(F.col("date_of_birth").isNotNull())
     by_postal = base.select(*ID_COLS, "date_of_birth", "postal_code")
     by_name = (base.filter((F.col("first_key") != "") & (F.col("last_key") != ""))
@@ -82,6 +101,10 @@ def classify_pairs(features: DataFrame) -> DataFrame:
     return features.select(*PAIR_KEY, match_rule(features).alias("is_match"))
 
 
+#: Keys that are equal in every pair that ``cluster_edges_rule`` keeps.
+CLUSTER_KEYS = ["postal_code", "first_key"]
+
+
 def cluster_edges_rule(features: DataFrame) -> DataFrame:
     """The fixed edge rule for clustering: same postal code, same first name, last name within two edits."""
     cond = (F.col("postal_equal") & F.col("first_equal") & (F.col("last_distance") <= 2))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from kontor.catalog import read_raw_contracts, read_raw_customers, read_table, table_path
 from kontor.functions.dates import is_valid_dmy, is_valid_iso
-from kontor.operators import consolidation, linking, resolution
+from kontor.operators import consolidation, linking
 from kontor.operators.cleaning import match_keys
 from kontor.operators.history import latest_state
 from kontor.operators.staging import distinct_contracts, stage_all_contracts, union_customers
 from kontor.plans.ingest import merge_deliveries
-from kontor.plans.resolution import entities_from_edges
+from kontor.plans.resolution import cluster_records, stored_entities
 from kontor.session import work_dir
 from kontor.sources.deliveries import key_export_date
 from kontor.sources.loaders import DELIVERED_FEEDS, PAGE_FEEDS, RAW_COLUMNS
@@ -49,10 +49,8 @@ def consolidate(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     customers = union_customers(raw)
     match_keys(customers, keep=["email"]).write.parquet(f"{out_dir}/keys")  # once for blocking, features and entities
     keys = spark.read.parquet(f"{out_dir}/keys")
-    edges = resolution.cluster_edges_rule(resolution.pair_features(resolution.block_candidates(keys.drop("email")), keys))
-    found = entities_from_edges(keys.select("source", "customer_id").distinct(), edges)
-    linking.entity_table(keys, found).write.parquet(f"{out_dir}/entities")
-    entities = spark.read.parquet(f"{out_dir}/entities").select("source", "customer_id", "entity_id").distinct()
+    linking.entity_table(keys, cluster_records(keys)).write.parquet(f"{out_dir}/entities")
+    entities = stored_entities(spark, f"{out_dir}/entities")
     contracts = distinct_contracts(stage_all_contracts(read_raw_contracts(spark, base_dir), on_bad_date="null"))
     people = consolidation.customer_360(consolidation.golden_records(customers, entities),
                                         consolidation.contracts_by_entity(contracts, entities))

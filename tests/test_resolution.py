@@ -49,6 +49,28 @@ def test_block_candidates_brute_force(spark):
         assert got == brute_candidates(KEY_ROWS)
 
 
+def test_agreeing_candidates_are_those_of_all_candidates_that_agree(spark, monkeypatch):
+    """Made-up records, some with several spellings: the greatest one is compared, while any of them can make a candidate."""
+    rows = KEY_ROWS + [("source_b", "B-777", "anna", "weber", None, "04109", None, D1), ("source_b", "B-777", "zoe", "adam", None, "50667", None, D2),
+                       ("source_c", "C-777", "zoe", "abel", None, "50667", None, D2), ("source_c", "C-778", "zoe", "xaver", None, "50667", None, D1)]
+    records = spark.createDataFrame(rows, KEY_SCHEMA)
+    compared = {}
+    for r in sorted(rows, key=lambda r: [(v is not None, v) for v in r[2:]]):
+        compared[r[:2]] = r
+    met = []
+    monkeypatch.setattr(resolution, "block_pairs", lambda *args, **more: met.append(block_pairs(*args, **more)) or met[-1])
+    for max_block in (3, 2000):
+        for agree in (resolution.CLUSTER_KEYS, ["first_key"]):
+            at = [KEY_SCHEMA.replace(" string", "").replace(" date", "").split(", ").index(c) for c in agree]
+            want = [(*l, *r, p, n) for *ids, p, n in brute_candidates(rows) for l, r in [(tuple(ids[:2]), tuple(ids[2:]))]
+                    if all(compared[l][i] is not None and compared[l][i] == compared[r][i] for i in at)]
+            got = resolution.block_candidates(records, max_block, agree)
+            assert want and sorted(map(tuple, got.collect())) == want
+    # Records of one birth date and name that live elsewhere never meet.
+    elsewhere = spark.createDataFrame([("source_a", str(i), "anna", "weber", None, f"{i:05}", None, D1) for i in range(50)], KEY_SCHEMA)
+    assert resolution.block_candidates(elsewhere, agree=resolution.CLUSTER_KEYS).isEmpty() and met[-1].isEmpty()
+
+
 def test_block_pairs_tiles_hot_blocks_exactly(spark):
     rows = [(k, f"id{i:04d}") for k in ("hot", "cold") for i in range(300 if k == "hot" else 3)]
     df = spark.createDataFrame(rows, "k string, id string")
