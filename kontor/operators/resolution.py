@@ -15,25 +15,41 @@ PAIR_KEY = ["left_source", "left_id", "right_source", "right_id"]
 ID_COLS = ["source", "customer_id"]
 
 
-def _pairs_with_flag(records: DataFrame, key_cols: list[str], flag: str, max_block: int) -> DataFrame:
-    p = block_pairs(records.select(*ID_COLS, *key_cols).distinct(), key_cols, ID_COLS, max_block=max_block)
-    return p.select(F.col("l_source").alias("left_source"), F.col("l_customer_id").alias("left_id"),
-                    F.col("r_source").alias("right_source"), F.col("r_customer_id").alias("right_id"),
-                    F.lit(flag == "by_postal").alias("by_postal"), F.lit(flag == "by_name").alias("by_name"))
-
+def _rows_to_pair(keys: DataFrame) -> DataFrame:
+    """The distinct rows of ``keys`` with a birth date, their ``name`` block, and the keys ``_<key>`` that their record is compared by.
 
-def _agreeing_candidates(keys: DataFrame, agree: list[str], max_block: int) -> DataFrame:
-    compared = F.max(F.struct(*[c for c in keys.columns if c not in ID_COLS])).over(Window.partitionBy(*ID_COLS))
+    Those are the keys of its greatest row, as in ``representative_keys``.
+    """
+    rest = [c for c in keys.columns if c not in ID_COLS]
     name = F.when((F.col("first_key") != "") & (F.col("last_key") != ""), F.struct("first_key", F.substring("last_key", 1, 1)))
-    rows = (keys.withColumn("_compared", compared).filter(F.col("date_of_birth").isNotNull())
-            .select(*ID_COLS, "date_of_birth", *[F.col(f"_compared.{c}").alias(f"_{c}") for c in agree], "postal_code", name.alias("name"))
-            .distinct())
-    pairs = block_pairs(rows, ["date_of_birth", *[f"_{c}" for c in agree]], ID_COLS, carry=["postal_code", "name"], max_block=max_block)
+    # Ids differ within their first letters and sources do not, so rows sorted by id first are told apart sooner.
+    greatest = F.max(F.struct(*rest)).over(Window.partitionBy("customer_id", "source"))
+    rows = keys.repartition(*ID_COLS).distinct().withColumn("_greatest", greatest).filter(F.col("date_of_birth").isNotNull())
+    return rows.select(*ID_COLS, "date_of_birth", "postal_code", name.alias("name"), *[F.col(f"_greatest.{c}").alias(f"_{c}") for c in rest])
+
+
+def compared_candidates(keys: DataFrame, agree: list[str], max_block: int = DEFAULT_MAX_BLOCK) -> DataFrame:
+    """The pairs of ``block_candidates`` that agree, with the keys by which they are compared as ``l_<key>`` and ``r_<key>``.
+
+    The keys travel with the records, so no pair has to look them up.  A pair comes once for each combination of spellings that
+    makes it a candidate.
+    """
+    rows = _rows_to_pair(keys)
+    compared = [c for c in rows.columns if c.startswith("_")]
+    block = {f"same_{c}": F.col(f"_{c}") for c in agree}
+    pairs = block_pairs(rows.withColumns(block), ["date_of_birth", *block], ID_COLS, ["postal_code", "name", *compared], max_block)
     same = {flag: F.coalesce(F.col(f"l_{c}") == F.col(f"r_{c}"), F.lit(False)).alias(flag)
             for flag, c in (("by_postal", "postal_code"), ("by_name", "name"))}
     return pairs.select(F.col("l_source").alias("left_source"), F.col("l_customer_id").alias("left_id"),
-                        F.col("r_source").alias("right_source"), F.col("r_customer_id").alias("right_id"),
-                        *same.values()).filter("by_postal OR by_name")
+                        F.col("r_source").alias("right_source"), F.col("r_customer_id").alias("right_id"), *same.values(),
+                        *[F.col(f"{side}_{c}").alias(f"{side}{c}") for side in "lr" for c in compared]).filter("by_postal OR by_name")
+
+
+def _pairs_with_flag(records: DataFrame, key_cols: list[str], flag: str, max_block: int) -> DataFrame:
+    p = block_pairs(records.select(*ID_COLS, *key_cols).distinct(), key_cols, ID_COLS, max_block=max_block)
+    return p.select(F.col("l_source").alias("left_source"), F.col("l_customer_id").alias("left_id"),
+                    F.col("r_source").alias("right_source"), F.col("r_customer_id").alias("right_id"),
+                    F.lit(flag == "by_postal").alias("by_postal"), F.lit(flag == "by_name").alias("by_name"))
 
 
 def block_candidates(keys: DataFrame, max_block: int = DEFAULT_MAX_BLOCK, agree: list[str] | None = None) -> DataFrame:
@@ -44,7 +60,7 @@ def block_candidates(keys: DataFrame, max_block: int = DEFAULT_MAX_BLOCK, agree:
     that share birth date and name alone grow with the square of the population.
     """
     if agree:
-        return (_agreeing_candidates(keys, agree, max_block).groupBy(*PAIR_KEY)
+        return (compared_candidates(keys, agree, max_block).groupBy(*PAIR_KEY)
                 .agg(F.bool_or("by_postal").alias("by_postal"), F.bool_or("by_name").alias("by_name")))
     base = keys.filter(F.col("date_of_birth").isNotNull())
     by_postal = base.select(*ID_COLS, "date_of_birth", "postal_code")
@@ -60,20 +76,28 @@ def block_candidates(keys: DataFrame, max_block: int = DEFAULT_MAX_BLOCK, agree:
 def representative_keys(keys: DataFrame) -> DataFrame:
     """One key row per identifier: the greatest row in column order when an identifier has several."""
     rest = [c for c in keys.columns if c not in ID_COLS]
-    return (keys.groupBy(*ID_COLS).agg(F.max(F.struct(*rest)).alias("_r"))
+    return (keys.groupBy("customer_id", "source").agg(F.max(F.struct(*rest)).alias("_r"))
             .select(*ID_COLS, *[F.col(f"_r.{c}").alias(c) for c in rest]))
 
 
-def pair_features(pairs: DataFrame, keys_with_email: DataFrame) -> DataFrame:
-    """Null-aware similarities per candidate pair; a feature is NULL when either side lacks the field."""
-    reps = representative_keys(keys_with_email)
+def _with_both_keys(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``pairs`` with their records' compared keys ``l_<key>`` and ``r_<key>``."""
+    reps = representative_keys(keys)
     cols = [c for c in reps.columns if c not in ID_COLS]
     left = reps.select(F.col("source").alias("left_source"), F.col("customer_id").alias("left_id"),
                        *[F.col(c).alias(f"l_{c}") for c in cols])
     right = reps.select(F.col("source").alias("right_source"), F.col("customer_id").alias("right_id"),
                         *[F.col(c).alias(f"r_{c}") for c in cols])
-    joined = (pairs.select(*PAIR_KEY).join(left, ["left_source", "left_id"])
-              .join(right, ["right_source", "right_id"]))
+    return (pairs.select(*PAIR_KEY).join(left, ["left_source", "left_id"])
+            .join(right, ["right_source", "right_id"]))
+
+
+def pair_features(pairs: DataFrame, keys_with_email: DataFrame) -> DataFrame:
+    """Null-aware similarities per candidate pair; a feature is NULL when either side lacks the field.
+
+    Pairs that come with their records' keys, as from ``compared_candidates``, are compared as they are.
+    """
+    joined = pairs if "l_email" in pairs.columns else _with_both_keys(pairs, keys_with_email)
     email = lambda side: F.lower(F.trim(F.col(f"{side}_email")))
     return joined.select(
         *PAIR_KEY,

@@ -199,3 +199,11 @@ def test_consolidated_record_of_single_and_empty_members(spark):
         ("z", *[None] * 7, 2, ["source_c"])]
     plan = golden._jdf.queryExecution().toString().split("== Initial Plan ==")[0].split("== Final Plan ==")[1]
     assert plan.count("Exchange hashpartitioning(entity_id") <= 2  # members move once by entity, read for single and other ones
+
+
+def test_pairs_to_cluster_bring_their_keys(spark, sf, monkeypatch):
+    k = plans.saved_keys(spark, sf)
+    looked_up = resolution.pair_features(resolution.block_candidates(k.drop("email"), agree=resolution.CLUSTER_KEYS), k)
+    want = set(map(tuple, resolution.cluster_edges_rule(looked_up).collect()))
+    monkeypatch.setattr(resolution, "representative_keys", None)  # nothing is looked up
+    assert want and set(map(tuple, plans.cluster_edges(k).collect())) == want
