@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kontor.operators.pairs import block_pairs
-from kontor.operators.resolution import ID_COLS, PAIR_KEY, representative_keys
+from kontor.operators.resolution import ID_COLS, PAIR_KEY, block_candidates, representative_keys
+from kontor.storage import saved
 
 COMPARED_KEYS = ["city_key", "date_of_birth", "first_key", "last_key", "postal_code", "street_key"]
 
@@ -18,7 +19,13 @@ def _pairs_within(records: DataFrame, group: str) -> DataFrame:
                         F.col("r_source").alias("right_source"), F.col("r_customer_id").alias("right_id"))
 
 
-def explain_match_errors(entities: DataFrame, truth: DataFrame, candidates: DataFrame, edges: DataFrame, keys: DataFrame) -> DataFrame:
+def _candidates_among(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The candidate pairs of the records in ``pairs``.  All candidates would grow with the square of the population."""
+    sides = [pairs.select(F.col(f"{side}_source").alias("source"), F.col(f"{side}_id").alias("customer_id")) for side in ("left", "right")]
+    return block_candidates(keys.join(sides[0].unionByName(sides[1]), ID_COLS, "left_semi")).select(*PAIR_KEY)
+
+
+def explain_match_errors(entities: DataFrame, truth: DataFrame, edges: DataFrame, keys: DataFrame) -> DataFrame:
     """``left_*, right_*, error, cause, differing`` for each pair on which ``entities`` and ``truth`` disagree.
 
     A ``missed`` pair is one person in truth: a record is unknown (``no_record``), the two were never compared
@@ -28,12 +35,14 @@ def explain_match_errors(entities: DataFrame, truth: DataFrame, candidates: Data
     real, predicted = _pairs_within(truth, "master_id"), _pairs_within(entities, "entity_id")
     wrong = (real.join(predicted, PAIR_KEY, "left_anti").withColumn("error", F.lit("missed"))
              .unionByName(predicted.join(real, PAIR_KEY, "left_anti").withColumn("error", F.lit("false"))))
+    wrong = saved(wrong, "wrong-pairs")
+    candidates = _candidates_among(wrong.filter("error = 'missed'"), keys)
     records = representative_keys(keys)
     for side in ("left", "right"):
         own = records.select(F.col("source").alias(f"{side}_source"), F.col("customer_id").alias(f"{side}_id"),
                              F.struct(*COMPARED_KEYS).alias(f"_{side}"))
         wrong = wrong.join(own, [f"{side}_source", f"{side}_id"], "left")
-    wrong = (wrong.join(candidates.select(*PAIR_KEY).distinct().withColumn("_compared", F.lit(True)), PAIR_KEY, "left")
+    wrong = (wrong.join(candidates.withColumn("_compared", F.lit(True)), PAIR_KEY, "left")
              .join(edges.select(*PAIR_KEY).distinct().withColumn("_linked", F.lit(True)), PAIR_KEY, "left"))
     cause = (F.when(F.col("error") == "false", F.when(F.col("_linked"), "linked").otherwise("chained"))
              .when(F.col("_left").isNull() | F.col("_right").isNull(), "no_record")
