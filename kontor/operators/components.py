@@ -41,11 +41,8 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.filter("points > 1 or points = 1 and is_centre = 1").isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """The distinct ``nodes`` with their ``component``, the smallest node of it.
-
-    ``nodes``: column ``node`` and any others; ``edges``: columns ``u``, ``v`` (direction and repeats do not matter).
-    """
+def _stars(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """``u, v`` for each node ``u`` of a component but its smallest one, ``v``."""
     current = (edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                .filter(F.col("u") != F.col("v")).distinct())
     current = current.checkpoint()
@@ -55,7 +52,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             raise RuntimeError("connected components did not converge")
         current = _small_star(_large_star(current)).checkpoint()
         rounds += 1
-    labels = current.groupBy("u").agg(F.min("v").alias("component"))
+    return current
+
+
+def linked_nodes(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """``node, component`` of the nodes that have an edge to another one."""
+    stars = _stars(edges, max_rounds)
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """The distinct ``nodes`` with their ``component``, the smallest node of it.
+
+    ``nodes``: column ``node`` and any others; ``edges``: columns ``u``, ``v`` (direction and repeats do not matter).
+    """
+    # Each node has one label at most, and few nodes have any, so labels are looked up without sorting the nodes.
+    labels = _stars(edges, max_rounds).groupBy("u").agg(F.min("v").alias("component")).hint("shuffle_hash")
     # Distinct after the join, as rows of one node are then together already.
     return (nodes.join(labels.withColumnRenamed("u", "node"), "node", "left")
             .select(*nodes.columns, F.least(F.coalesce("component", F.col("node")), F.col("node")).alias("component")).distinct())

@@ -27,19 +27,20 @@ def block_pairs(records: DataFrame, key_cols: list[str], id_cols: list[str], car
     carry = carry or []
     if set(carry) & set(key_cols + id_cols):
         raise ValueError("carried columns must differ from key and id columns")
-    keyed = records.select(*key_cols, *id_cols, *carry).dropna(subset=key_cols)
-    with_chunks = (keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key_cols))).filter(F.col("_n") > 1)
+    # Numbers are sorted faster than keys of several texts.  The keys are still compared in the end.
+    keyed = records.select(*key_cols, *id_cols, *carry).dropna(subset=key_cols).withColumn("_key", F.xxhash64(*key_cols))
+    with_chunks = (keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("_key"))).filter(F.col("_n") > 1)
                    .withColumn("_s", F.ceil(F.col("_n") / F.lit(max_block)).cast("int"))
                    .withColumn("_chunk", F.pmod(F.xxhash64(*id_cols), F.col("_s")).cast("int"))
                    .withColumn("_x", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
                    .withColumn("_lo", F.least("_chunk", "_x"))
                    .withColumn("_hi", F.greatest("_chunk", "_x")))
-    join_cols = key_cols + ["_lo", "_hi"]
+    join_cols = ["_key", "_lo", "_hi"]
     left = with_chunks.filter(F.col("_chunk") == F.col("_lo")).select(
-        *join_cols, *[F.col(c).alias(f"a_{c}") for c in id_cols + carry])
+        *join_cols, *[F.col(c).alias(f"a_{c}") for c in key_cols + id_cols + carry])
     right = with_chunks.filter(F.col("_chunk") == F.col("_hi")).select(
-        *join_cols, *[F.col(c).alias(f"b_{c}") for c in id_cols + carry])
-    joined = left.join(right, join_cols)
+        *join_cols, *[F.col(c).alias(f"b_{c}") for c in key_cols + id_cols + carry])
+    joined = left.join(right, join_cols).filter(" AND ".join(f"a_{c} = b_{c}" for c in key_cols))
     a_id = F.struct(*[F.col(f"a_{c}") for c in id_cols])
     b_id = F.struct(*[F.col(f"b_{c}") for c in id_cols])
     same_chunk = F.col("_lo") == F.col("_hi")

@@ -10,31 +10,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.operators.pairs import DEFAULT_MAX_BLOCK, block_pairs
+from kontor.operators.repeats import split_by_repeats
 
 PAIR_KEY = ["left_source", "left_id", "right_source", "right_id"]
 ID_COLS = ["source", "customer_id"]
 
 
-def _rows_to_pair(keys: DataFrame) -> DataFrame:
+def _rows_to_pair(keys: DataFrame, repeated: DataFrame | None) -> DataFrame:
     """The distinct rows of ``keys`` with a birth date, their ``name`` block, and the keys ``_<key>`` that their record is compared by.
 
     Those are the keys of its greatest row, as in ``representative_keys``.
     """
     rest = [c for c in keys.columns if c not in ID_COLS]
     name = F.when((F.col("first_key") != "") & (F.col("last_key") != ""), F.struct("first_key", F.substring("last_key", 1, 1)))
-    # Ids differ within their first letters and sources do not, so rows sorted by id first are told apart sooner.
+    once, several = split_by_repeats(keys, ID_COLS, repeated)
     greatest = F.max(F.struct(*rest)).over(Window.partitionBy("customer_id", "source"))
-    rows = keys.repartition(*ID_COLS).distinct().withColumn("_greatest", greatest).filter(F.col("date_of_birth").isNotNull())
+    rows = (once.withColumn("_greatest", F.struct(*rest))
+            .unionByName(several.repartition(*ID_COLS).distinct().withColumn("_greatest", greatest))
+            .filter(F.col("date_of_birth").isNotNull()))
     return rows.select(*ID_COLS, "date_of_birth", "postal_code", name.alias("name"), *[F.col(f"_greatest.{c}").alias(f"_{c}") for c in rest])
 
 
-def compared_candidates(keys: DataFrame, agree: list[str], max_block: int = DEFAULT_MAX_BLOCK) -> DataFrame:
+def compared_candidates(keys: DataFrame, agree: list[str], max_block: int = DEFAULT_MAX_BLOCK,
+                        repeated: DataFrame | None = None) -> DataFrame:
     """The pairs of ``block_candidates`` that agree, with the keys by which they are compared as ``l_<key>`` and ``r_<key>``.
 
     The keys travel with the records, so no pair has to look them up.  A pair comes once for each combination of spellings that
-    makes it a candidate.
+    makes it a candidate.  ``repeated`` names the records with several rows, if they are known already.
     """
-    rows = _rows_to_pair(keys)
+    rows = _rows_to_pair(keys, repeated)
     compared = [c for c in rows.columns if c.startswith("_")]
     block = {f"same_{c}": F.col(f"_{c}") for c in agree}
     pairs = block_pairs(rows.withColumns(block), ["date_of_birth", *block], ID_COLS, ["postal_code", "name", *compared], max_block)
@@ -121,6 +125,10 @@ def match_rule(features: DataFrame) -> F.Column:
     return F.coalesce(last_close & first_ok & place, F.lit(False))
 
 
+#: Keys that are equal in every pair that ``match_rule`` accepts.
+MATCH_KEYS = ["first_key"]
+
+
 def classify_pairs(features: DataFrame) -> DataFrame:
     return features.select(*PAIR_KEY, match_rule(features).alias("is_match"))
 
