@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from kontor.catalog import read_raw_contracts, read_raw_customers, read_table, table_path
 from kontor.functions.dates import is_valid_dmy, is_valid_iso
-from kontor.operators import consolidation, linking
-from kontor.operators.cleaning import match_keys
+from kontor.operators import consolidation
 from kontor.operators.history import latest_state
 from kontor.operators.staging import distinct_contracts, stage_all_contracts, union_customers
 from kontor.plans.ingest import merge_deliveries
-from kontor.plans.resolution import cluster_records, stored_entities
+from kontor.plans.resolution import resolved_members
 from kontor.session import work_dir
 from kontor.sources.deliveries import key_export_date
 from kontor.sources.loaders import DELIVERED_FEEDS, PAGE_FEEDS, RAW_COLUMNS
@@ -46,14 +45,10 @@ def consolidate(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """The consolidated customers of the raw tables in ``base_dir``, where impossible dates count as missing."""
     raw = {s: df.withColumn(BIRTH_DATES[s][0], F.when(BIRTH_DATES[s][1](F.col(BIRTH_DATES[s][0])), F.col(BIRTH_DATES[s][0])))
            for s, df in read_raw_customers(spark, base_dir).items()}
-    customers = union_customers(raw)
-    match_keys(customers, keep=["email"]).write.parquet(f"{out_dir}/keys")  # once for blocking, features and entities
-    keys = spark.read.parquet(f"{out_dir}/keys")
-    linking.entity_table(keys, cluster_records(keys)).write.parquet(f"{out_dir}/entities")
-    entities = stored_entities(spark, f"{out_dir}/entities")
+    members = resolved_members(union_customers(raw))
     contracts = distinct_contracts(stage_all_contracts(read_raw_contracts(spark, base_dir), on_bad_date="null"))
-    people = consolidation.customer_360(consolidation.golden_records(customers, entities),
-                                        consolidation.contracts_by_entity(contracts, entities))
+    people = consolidation.customer_360(consolidation.consolidate(members),
+                                        consolidation.contracts_by_entity(contracts, consolidation.member_ids(members)))
     people.write.parquet(f"{out_dir}/people")
     return spark.read.parquet(f"{out_dir}/people")
 
